@@ -12,7 +12,7 @@ from apirisk.operators import risk
 from apirisk.plans import core, reports
 from apirisk.plans.staging import stage
 from apirisk.sources.tables_store import upsert_latest, write_table
-from apirisk.session import work_path
+from apirisk.session import table_location
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_model_verdicts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """V: one current verdict per request, upserted into the current-verdict table."""
     v = core.current_verdicts(spark, base_dir)
-    target = table or work_path(spark, "tables", "current_verdicts")
+    target = table or table_location(spark, base_dir, "current_verdicts")
     return upsert_latest(v, target, key=["request_id"], rank=lambda p: _verdict_rank(p))
 
 
@@ -36,7 +36,7 @@ def _verdict_rank(prefix: str):
 def current_session_labels(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """One current persona per session, upserted into the current-label table."""
     labels = core.current_labels(spark, base_dir)
-    target = table or work_path(spark, "tables", "current_session_labels")
+    target = table or table_location(spark, base_dir, "current_session_labels")
 
     def rank(prefix: str):
         # Latest first, then a malicious persona; remaining ties are settled by
@@ -52,7 +52,7 @@ def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) ->
     Writes the risk-score table and logs how many log rows had no verdict.
     """
     scored = core.scored_columns(core.scored_requests(spark, base_dir))
-    target = table or work_path(spark, "tables", "risk_scores")
+    target = table or table_location(spark, base_dir, "risk_scores")
     write_table(scored, target)
     total = core.clean_log(spark, base_dir).count()
     left_out = total - scored.count()
@@ -62,7 +62,7 @@ def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) ->
 
 def user_risk_summary(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     summary = risk.user_risk_summary(core.scored_requests(spark, base_dir))
-    target = table or work_path(spark, "tables", "user_risk_summary")
+    target = table or table_location(spark, base_dir, "user_risk_summary")
     write_table(summary, target)
     return spark.read.parquet(target)
 

@@ -66,6 +66,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "apirisk", *parts])
 
 
+def table_location(spark: SparkSession, source: str, name: str) -> str:
+    """Where a job keeps its output table for the inputs under ``source``.
+
+    Tables are kept apart per input folder, so jobs over different inputs
+    never merge into each other's tables.
+    """
+    import hashlib
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "tables", digest, name)
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (one per call)."""
     return work_path(spark, *parts, uuid.uuid4().hex)

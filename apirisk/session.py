@@ -42,6 +42,20 @@ def build_session(master: str | None = None, app_name: str = "apirisk",
     return spark
 
 
+def ship_library_code() -> None:
+    """Send this library's functions to Python workers by value.
+
+    Pandas UDFs defined here then run on executors where the package is not
+    installed; NumPy and pandas are still imported there as usual.
+    """
+    import apirisk
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(apirisk)
+    except ValueError:
+        pass
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

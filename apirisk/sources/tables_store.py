@@ -53,13 +53,23 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(f"{root.rstrip('/')}/v={v}")
 
 
-def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table and return its folder."""
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return any(v == version and done for v, done in _version_dirs(spark, root))
+
+
+def commit(df: DataFrame, root: str, partition_by: list[str] | None = None,
+           version: int | None = None) -> str:
+    """Write ``df`` as a new version of the table and return its folder.
+
+    Without ``version`` the next free number is used. With one (for example a
+    micro-batch id plus one), a half-written folder of that number from a
+    failed attempt is replaced.
+    """
     spark = df.sparkSession
     versions = [v for v, _ in _version_dirs(spark, root)]
-    nxt = (max(versions) + 1) if versions else 1
+    nxt = version if version is not None else ((max(versions) + 1) if versions else 1)
     path = f"{root.rstrip('/')}/v={nxt}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("overwrite" if version is not None else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -75,7 +85,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def upsert_latest(new: DataFrame, root: str, key: list[str],
-                  rank: Callable[[str], "F.Column"]) -> DataFrame:
+                  rank: Callable[[str], "F.Column"], version: int | None = None) -> DataFrame:
     """Merge rows into a table keeping, per key, the row with the greatest rank.
 
     ``rank(prefix)`` builds the ordering struct from columns named with the
@@ -89,7 +99,7 @@ def upsert_latest(new: DataFrame, root: str, key: list[str],
     payload = F.struct(*[F.col(c) for c in cols])
     picked = (union.groupBy(*key).agg(F.max_by(payload, F.struct(rank(""), payload)).alias("r"))
               .select([F.col("r." + c).alias(c) for c in cols]))
-    path = commit(picked, root)
+    path = commit(picked, root, version=version)
     return spark.read.schema(new.schema).parquet(path)
 
 

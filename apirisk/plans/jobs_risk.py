@@ -155,3 +155,29 @@ def risk_rule_hits(spark, base_dir):
 
 def session_risk_summary(spark, base_dir):
     return reports.session_risk_summary(_scored(spark, base_dir))
+
+
+def export_risk_scores(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the scored requests as a CSV folder and a JSON Lines folder.
+
+    Both are read back with the declared schema; their row counts must agree
+    with the scored rows. Returns what the CSV folder reads back as.
+    """
+    from apirisk.sources import exchange
+    scored = core.scored_requests(spark, base_dir).select(schemas.SCORED_COLUMNS[1:])
+    root = folder or table_location(spark, base_dir, "risk_export")
+    exchange.write_csv(scored, f"{root}/csv")
+    exchange.write_jsonl(scored, f"{root}/json")
+    schema = scored.schema
+    from_csv = exchange.read_csv(spark, f"{root}/csv", schema)
+    from_json = exchange.read_jsonl(spark, f"{root}/json", schema)
+    n, n_csv, n_json = scored.count(), from_csv.count(), from_json.count()
+    if not (n == n_csv == n_json):
+        raise RuntimeError(f"export read back {n_csv} CSV and {n_json} JSON rows for {n} rows")
+    return from_csv
+
+
+def dashboard_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dashboard section over the scored requests, loaded once."""
+    from apirisk.plans.dashboard import dashboard_long
+    return dashboard_long(core.scored_requests(spark, base_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from apirisk.functions import rules
 from apirisk.operators.risk import top_by, user_risk_summary
 
-ANOMALY = F.col("Anomaly_Label") == -1
+def _anomalous() -> F.Column:
+    return F.col("Anomaly_Label") == -1
 
 
 def _percent(part, whole) -> F.Column:
@@ -23,7 +24,7 @@ def _percent(part, whole) -> F.Column:
 # ---- anomaly reports over A -------------------------------------------------
 
 def anomalous_requests(labelled: DataFrame) -> DataFrame:
-    return labelled.filter(ANOMALY).select(
+    return labelled.filter(_anomalous()).select(
         "Seq", "Username", "Client_IP", "Endpoint", "HTTP_Status", "Response_Time_ms",
         "Failure_Rate_Per_User", "Requests_Per_User", "Requests_Per_IP", "Anomaly_Label")
 
@@ -31,25 +32,25 @@ def anomalous_requests(labelled: DataFrame) -> DataFrame:
 def anomaly_summary(labelled: DataFrame) -> DataFrame:
     agg = labelled.agg(F.count(F.lit(1)).alias("total_requests"),
                        F.count_if(F.col("Anomaly_Label") == 1).alias("normal_requests"),
-                       F.count_if(ANOMALY).alias("anomalous_requests"))
+                       F.count_if(_anomalous()).alias("anomalous_requests"))
     return agg.withColumn("anomaly_percent",
                           _percent(F.col("anomalous_requests"), F.col("total_requests")))
 
 
 def top_anomalous_users(labelled: DataFrame, n: int = 10) -> DataFrame:
-    counts = (labelled.filter(ANOMALY & F.col("Username").isNotNull())
+    counts = (labelled.filter(_anomalous() & F.col("Username").isNotNull())
               .groupBy("Username").agg(F.count(F.lit(1)).alias("anomalies")))
     return top_by(counts, n, [F.desc("anomalies"), F.asc("Username")]).select(
         "rank", "Username", "anomalies")
 
 
 def anomalous_endpoints(labelled: DataFrame) -> DataFrame:
-    return (labelled.filter(ANOMALY & F.col("Endpoint").isNotNull())
+    return (labelled.filter(_anomalous() & F.col("Endpoint").isNotNull())
             .groupBy("Endpoint").agg(F.count(F.lit(1)).alias("anomalies")))
 
 
 def slowest_anomalies(labelled: DataFrame, n: int = 10) -> DataFrame:
-    rows = labelled.filter(ANOMALY).select(
+    rows = labelled.filter(_anomalous()).select(
         "Seq", "Username", "Endpoint", "Response_Time_ms", "Failure_Rate_Per_User", "Anomaly_Label")
     return top_by(rows, n, [F.desc_nulls_last("Response_Time_ms"), F.asc("Seq")]).select(
         "rank", "Seq", "Username", "Endpoint", "Response_Time_ms", "Failure_Rate_Per_User",
@@ -60,7 +61,7 @@ def user_anomaly_context(labelled: DataFrame) -> DataFrame:
     return (labelled.withColumn("Username", F.coalesce("Username", F.lit("unknown")))
             .groupBy("Username")
             .agg(F.count(F.lit(1)).alias("user_requests"),
-                 F.count_if(ANOMALY).alias("user_anomalies")))
+                 F.count_if(_anomalous()).alias("user_anomalies")))
 
 
 # ---- risk reports over S ----------------------------------------------------
@@ -74,7 +75,7 @@ def top_user_summaries(scored: DataFrame, n: int = 10) -> DataFrame:
 
 def risk_kpis(scored: DataFrame) -> DataFrame:
     agg = scored.agg(F.count(F.lit(1)).alias("total_requests"),
-                     F.count_if(ANOMALY).alias("anomalous_requests"),
+                     F.count_if(_anomalous()).alias("anomalous_requests"),
                      F.max("Risk_Score").alias("highest_risk_score"))
     return agg.select("total_requests", "anomalous_requests",
                       _percent(F.col("anomalous_requests"), F.col("total_requests"))
@@ -129,7 +130,7 @@ def _day_span(df: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 def anomaly_timeline(scored: DataFrame) -> DataFrame:
-    days = (scored.filter(ANOMALY & F.col("Timestamp").isNotNull())
+    days = (scored.filter(_anomalous() & F.col("Timestamp").isNotNull())
             .select(F.to_date("Timestamp").alias("day")))
     counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("Anomalies"))
     return (_day_span(counts).join(counts, "day", "left")
@@ -180,7 +181,7 @@ def global_position(df: DataFrame, order: list) -> DataFrame:
 def ip_risk_summary(scored: DataFrame) -> DataFrame:
     return (scored.groupBy("Client_IP")
             .agg(F.count(F.lit(1)).alias("Total_Requests"),
-                 F.count_if(ANOMALY).alias("Anomalous_Requests"),
+                 F.count_if(_anomalous()).alias("Anomalous_Requests"),
                  F.countDistinct("Username").alias("Distinct_Users"),
                  F.max("Risk_Score").alias("Highest_Risk_Score"),
                  F.avg("Risk_Score").alias("Mean_Risk_Score"))
@@ -220,7 +221,7 @@ def risk_rule_hits(scored_with_tiers: DataFrame) -> DataFrame:
 def session_risk_summary(scored: DataFrame) -> DataFrame:
     return (scored.filter(F.col("Session_ID").isNotNull()).groupBy("Session_ID")
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.count_if(ANOMALY).alias("anomalies"),
+                 F.count_if(_anomalous()).alias("anomalies"),
                  F.max("Risk_Score").alias("highest_risk_score"),
                  F.countDistinct("Username").alias("distinct_users"),
                  F.min("Timestamp").alias("first_request"),

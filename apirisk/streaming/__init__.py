@@ -2,7 +2,8 @@
 
 Streams read a landing folder of gateway (or verdict) files with a declared
 schema. Event time is the request time cut to the second, with a 7-hour
-watermark. Finite inputs end with an end-of-input marker record: a record on
-a skipped path whose event time lies far ahead, which moves the watermark past
-every open window so they are emitted, and is itself never logged.
+watermark. A finite input ends with the end-of-input marker (a record on a
+skipped path whose event time lies far ahead) in two consecutive
+micro-batches: the first moves the watermark past every open window, the
+second runs under it and emits them. The marker itself is never logged.
 """

@@ -25,6 +25,16 @@ def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return validate_access_log(tables.read_access_log_text(spark, base_dir))
 
 
+def staged_clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``L`` written once to the work folder, for jobs that read it several times.
+
+    The entity features read the log four times (three aggregates and the
+    rows themselves); from a staged copy each pass scans only the columns it
+    needs instead of repeating the de-duplication shuffle.
+    """
+    return stage(clean_log(spark, base_dir), "clean_log")
+
+
 def features(log: DataFrame) -> DataFrame:
     """``E``: the clean log with its request and entity features."""
     return with_entity_features(with_request_features(log))
@@ -61,7 +71,8 @@ def attach_verdicts(feats: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def labelled_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attach_verdicts(features(clean_log(spark, base_dir)), current_verdicts(spark, base_dir))
+    return attach_verdicts(features(staged_clean_log(spark, base_dir)),
+                           current_verdicts(spark, base_dir))
 
 
 def score(labelled: DataFrame, keep_tiers: bool = False) -> DataFrame:

@@ -28,8 +28,8 @@ def normalize_gateway_requests(spark: SparkSession, base_dir: str,
     target = table or table_location(spark, base_dir, "access_log_by_day")
     log = normalized_log(spark, base_dir).withColumn(
         "day", F.coalesce(F.to_date("Timestamp").cast("string"), F.lit("unknown")))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    log.write.mode("overwrite").partitionBy("day").parquet(target)
+    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
     return spark.read.parquet(target).select(normalize.LOG_OUTPUT)
 
 

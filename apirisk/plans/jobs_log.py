@@ -47,7 +47,7 @@ def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = stage(core.features(core.clean_log(spark, base_dir)), "features")
+    feats = stage(core.features(core.staged_clean_log(spark, base_dir)), "features")
     return profiling.describe_features(feats)
 
 
@@ -56,11 +56,11 @@ def request_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def entity_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return core.entity_features(core.clean_log(spark, base_dir))
+    return core.entity_features(core.staged_clean_log(spark, base_dir))
 
 
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return core.feature_matrix(core.clean_log(spark, base_dir))
+    return core.feature_matrix(core.staged_clean_log(spark, base_dir))
 
 
 def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

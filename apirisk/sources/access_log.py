@@ -7,7 +7,7 @@ job reads the clean log ``L`` produced here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apirisk import schemas
@@ -42,17 +42,28 @@ def is_header_line(df: DataFrame) -> Column:
     return cond
 
 
-def _mark_repeats(df: DataFrame) -> DataFrame:
-    """Add ``_repeat``: the Request_ID already appeared at a smaller Seq.
+def first_loggings(body: DataFrame) -> DataFrame:
+    """(Request_ID, Seq) of the first logging of every request id.
 
-    One shuffle by Request_ID. Lines without an id bypass the window so that
-    they never pile up in one task.
+    Only these two columns are shuffled, after partial aggregation, so later
+    filters and column pruning on the log still reach the scan.
     """
-    with_id = df.filter(F.col("Request_ID").isNotNull())
-    without_id = df.filter(F.col("Request_ID").isNull()).withColumn("_repeat", F.lit(False))
-    w = Window.partitionBy("Request_ID").orderBy("Seq")
-    marked = with_id.withColumn("_repeat", F.row_number().over(w) > 1)
-    return marked.unionByName(without_id)
+    return (body.filter(F.col("Request_ID").isNotNull()).groupBy("Request_ID")
+            .agg(F.min("Seq").alias("Seq")))
+
+
+def _split_repeats(body: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, repeated): lines whose Request_ID appeared at a smaller Seq are repeats.
+
+    Lines without an id are all kept and never enter the join, so they cannot
+    pile up on one key.
+    """
+    firsts = first_loggings(body)
+    with_id = body.filter(F.col("Request_ID").isNotNull())
+    kept = with_id.join(firsts, ["Request_ID", "Seq"], "left_semi").unionByName(
+        body.filter(F.col("Request_ID").isNull()))
+    repeated = with_id.join(firsts, ["Request_ID", "Seq"], "left_anti")
+    return kept, repeated
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def validate_access_log(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, ["Seq"] + schemas.LOG_COLUMNS, "access log")
     body = raw.filter(~is_header_line(raw))
-    kept = _mark_repeats(body).filter(~F.col("_repeat"))
+    kept, _ = _split_repeats(body)
     return _typed(kept)
 
 
@@ -98,7 +109,9 @@ def quarantine_access_log(raw: DataFrame) -> DataFrame:
     headers = raw.filter(header).select(
         "Seq", "Request_ID", F.lit("header_line").alias("issue"),
         F.lit(None).cast("string").alias("raw_value"))
-    body = _mark_repeats(raw.filter(~header))
+    kept, repeated = _split_repeats(raw.filter(~header))
+    body = (kept.withColumn("_repeat", F.lit(False))
+            .unionByName(repeated.withColumn("_repeat", F.lit(True))))
     ts, st, lat = F.col("Timestamp"), F.col("HTTP_Status"), F.col("Response_Time_ms")
     issues = F.array(
         F.when(F.col("_repeat"), F.struct(F.lit("repeated_request").alias("issue"),

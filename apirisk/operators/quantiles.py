@@ -50,14 +50,17 @@ def _kth_values(values: DataFrame, col: str, ranks: list[int], n: int) -> dict[i
     return out
 
 
-def exact_percentiles(df: DataFrame, col: str, qs: list[float]) -> tuple[dict[float, float | None], int]:
+def exact_percentiles(df: DataFrame, col: str, qs: list[float],
+                      n: int | None = None) -> tuple[dict[float, float | None], int]:
     """Linearly interpolated percentiles (position q*(n-1)) of the non-null values.
 
-    Returns ({q: value or None}, n). Runs a few small jobs; suited to a staged
+    Returns ({q: value or None}, n). ``n``, the count of non-null values, may
+    be passed when already known. Runs a few small jobs; suited to a staged
     input.
     """
     values = df.select(F.col(col).cast("double").alias(col)).filter(F.col(col).isNotNull())
-    n = values.count()
+    if n is None:
+        n = values.count()
     if n == 0:
         return {q: None for q in qs}, 0
     needed = []

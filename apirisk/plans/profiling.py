@@ -68,7 +68,7 @@ def describe_features(with_features: DataFrame) -> DataFrame:
     basic = with_features.agg(*aggs).first()
     rows = []
     for i, c in enumerate(feats):
-        q, n = exact_percentiles(with_features, c, [0.25, 0.5, 0.75])
+        q, n = exact_percentiles(with_features, c, [0.25, 0.5, 0.75], n=int(basic[f"n{i}"]))
         std = basic[f"std{i}"] if n >= 2 else None
         rows.append((c, int(basic[f"n{i}"]), basic[f"mean{i}"], std, basic[f"min{i}"],
                      q[0.25], q[0.5], q[0.75], basic[f"max{i}"]))

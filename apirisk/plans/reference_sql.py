@@ -267,14 +267,23 @@ WHERE Client_IP IS NOT NULL AND regexp_matches(lower(Endpoint),
   '/admin|/\\.git|/backup|/secrets|/wp-admin|/debug|/config|/env|/phpmyadmin|/cgi-bin|/shell|/setup|/manager|/db')
 GROUP BY Client_IP
 """
-CURRENT_SESSION_LABELS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM session_labels),
-n AS (SELECT *, lower(regexp_replace(persona, '^\\s+|\\s+$', '', 'g')) AS p,
-        count(*) OVER (PARTITION BY session_id) AS n_labels FROM d)
-SELECT session_id, p AS persona, source, labeled_at, p = 'malicious' AS is_malicious, n_labels
-FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY labeled_at DESC,
-        CASE WHEN p = 'malicious' THEN 0 ELSE 1 END, p, source) AS rn FROM n) WHERE rn = 1
-"""
+CURRENT_SESSION_LABELS_SQL = "SELECT * FROM current_labels"
+DETECTION_QUALITY_SQL = """
+SELECT count(*) FILTER (WHERE truth AND predicted) AS tp,
+  count(*) FILTER (WHERE NOT truth AND predicted) AS fp,
+  count(*) FILTER (WHERE truth AND NOT predicted) AS fn,
+  count(*) FILTER (WHERE NOT truth AND NOT predicted) AS tn,
+  CAST(count(*) FILTER (WHERE truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE predicted), 0) AS precision,
+  CAST(count(*) FILTER (WHERE truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE truth), 0) AS recall,
+  CAST(count(*) FILTER (WHERE NOT truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE NOT truth), 0) AS false_positive_rate
+FROM (SELECT l.is_malicious AS truth, v.anomaly_label = -1 AS predicted
+      FROM clean_log c JOIN current_labels l ON c.Session_ID = l.session_id
+      JOIN current_verdicts v ON c.Request_ID = v.request_id)
+"""
+NORMALIZE_GATEWAY_REQUESTS_SQL = "SELECT * FROM gateway_log"
 
 # name -> (prefix up to which the shared definitions are needed, final statement)
 _QUERIES = {
@@ -320,7 +329,20 @@ _QUERIES = {
     "session_risk_summary": ("risk_scores", SESSION_RISK_SUMMARY_SQL),
 }
 
-_STANDALONE = {"current_session_labels": CURRENT_SESSION_LABELS_SQL}
+def _defs(names: list[str]) -> str:
+    parts = []
+    for name in names:
+        text = (_SQL_DIR / f"{name}.sql").read_text()
+        parts.append("\n".join(line for line in text.splitlines() if not line.startswith("--")))
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+# Statements over other definitions than the clean-log chain.
+_OTHER = {
+    "current_session_labels": (["current_labels"], CURRENT_SESSION_LABELS_SQL),
+    "detection_quality": (_CHAIN[:3] + ["current_labels"], DETECTION_QUALITY_SQL),
+    "normalize_gateway_requests": (["gateway_log"], NORMALIZE_GATEWAY_REQUESTS_SQL),
+}
 
 
 def reference_sql() -> dict[str, str]:
@@ -332,5 +354,6 @@ def reference_sql() -> dict[str, str]:
             out[name] = _with(prefix).rstrip() + ",\n" + body[5:]
         else:
             out[name] = _with(prefix) + body
-    out.update(_STANDALONE)
+    for name, (defs, stmt) in _OTHER.items():
+        out[name] = _defs(defs) + stmt
     return out

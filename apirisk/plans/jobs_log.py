@@ -12,11 +12,20 @@ from apirisk.operators import entity
 from apirisk.plans import core, profiling
 from apirisk.plans.staging import stage
 from apirisk.sources import tables
+from apirisk.session import table_location
 from apirisk.sources.access_log import quarantine_access_log as _quarantine
+from apirisk.sources.tables_store import write_table
 
 
-def validate_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean log L: typed columns, no header lines, first logging of each request."""
+def validate_access_log(spark: SparkSession, base_dir: str,
+                        quarantine_table: str | None = None) -> DataFrame:
+    """The clean log L: typed columns, no header lines, first logging of each request.
+
+    Rejected and unparsable lines are set aside in the quarantine table.
+    """
+    raw = tables.read_access_log_text(spark, base_dir)
+    target = quarantine_table or table_location(spark, base_dir, "access_log_quarantine")
+    write_table(_quarantine(raw), target)
     return core.clean_log(spark, base_dir)
 
 

@@ -88,3 +88,23 @@ def test_exact_percentiles_banded_path(spark, monkeypatch):
     for q in (0.5, 0.95):
         assert abs(got[q] - float(np.quantile(vals, q))) < 1e-9
 
+
+
+def test_detect_anomalies_laws_on_the_log(spark, sf_small):
+    from apirisk.plans import jobs_model
+    from apirisk import schemas
+    out = jobs_model.detect_anomalies(spark, sf_small)
+    assert out.columns == schemas.ANOMALY_COLUMNS + ["Anomaly_Score", "Anomaly_Label"]
+    rows = out.collect()
+    n = len(rows)
+    flagged = sum(1 for r in rows if r.Anomaly_Label == -1)
+    assert 0 < flagged <= math.ceil(0.05 * n)
+    assert all(0.0 < r.Anomaly_Score < 1.0 for r in rows)
+    seen = {}
+    for r in rows:
+        key = tuple(0.0 if getattr(r, c) is None else float(getattr(r, c))
+                    for c in schemas.MODEL_INPUTS)
+        seen.setdefault(key, set()).add((r.Anomaly_Score, r.Anomaly_Label))
+    assert all(len(v) == 1 for v in seen.values())
+    again = {r.Seq: r.Anomaly_Label for r in jobs_model.detect_anomalies(spark, sf_small).collect()}
+    assert again == {r.Seq: r.Anomaly_Label for r in rows}

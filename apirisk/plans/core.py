@@ -86,9 +86,16 @@ def score(labelled: DataFrame, keep_tiers: bool = False) -> DataFrame:
     return risk.scored_order(risk.score_filled(filled, p90, p95, keep_tiers))
 
 
-def scored_requests(spark: SparkSession, base_dir: str, keep_tiers: bool = False) -> DataFrame:
-    """``S`` for the log and verdicts of ``base_dir``, staged for reuse."""
-    return stage(score(labelled_requests(spark, base_dir), keep_tiers), "scored")
+def scored_requests(spark: SparkSession, base_dir: str, keep_tiers: bool = False,
+                    reuse: bool = False) -> DataFrame:
+    """``S`` for the log and verdicts of ``base_dir``.
+
+    The filled rows are staged inside :func:`score`; deriving ``S`` from them is
+    one join with the small per-user context and a projection, so ``S`` itself
+    is staged only when ``reuse`` says several passes will read it.
+    """
+    scored = score(labelled_requests(spark, base_dir), keep_tiers)
+    return stage(scored, "scored") if reuse else scored
 
 
 def scored_columns(scored: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def export_risk_scores(spark: SparkSession, base_dir: str, folder: str | None =
     with the scored rows. Returns what the CSV folder reads back as.
     """
     from apirisk.sources import exchange
-    scored = core.scored_requests(spark, base_dir).select(schemas.SCORED_COLUMNS[1:])
+    scored = core.scored_requests(spark, base_dir, reuse=True).select(schemas.SCORED_COLUMNS[1:])
     root = folder or table_location(spark, base_dir, "risk_export")
     exchange.write_csv(scored, f"{root}/csv")
     exchange.write_jsonl(scored, f"{root}/json")
@@ -182,4 +182,4 @@ def export_risk_scores(spark: SparkSession, base_dir: str, folder: str | None =
 def dashboard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every dashboard section over the scored requests, loaded once."""
     from apirisk.plans.dashboard import dashboard_long
-    return dashboard_long(core.scored_requests(spark, base_dir))
+    return dashboard_long(core.scored_requests(spark, base_dir, reuse=True))

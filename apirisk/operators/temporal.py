@@ -220,3 +220,22 @@ def sensitive_endpoint_probes(log: DataFrame) -> DataFrame:
         F.countDistinct("Endpoint").alias("distinct_paths"),
         F.countDistinct("Username").alias("distinct_users"),
         F.min("Timestamp").alias("first_probe"), F.max("Timestamp").alias("last_probe"))
+
+
+def user_agent_profile(log: DataFrame) -> DataFrame:
+    """Per User-Agent text: volume, users, addresses, failures and sensitive-path hits.
+
+    Scanners often announce themselves in this header (sqlmap, curl, scripts).
+    """
+    from apirisk.functions.rules import is_sensitive_endpoint
+    rows = log.filter(F.col("User_Agent").isNotNull())
+    out = rows.groupBy("User_Agent").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.countDistinct("Username").alias("distinct_users"),
+        F.countDistinct("Client_IP").alias("distinct_ips"),
+        F.count_if(F.col("HTTP_Status") >= 400).alias("failures"),
+        F.count_if(is_sensitive_endpoint(F.col("Endpoint"))).alias("sensitive_requests"),
+        F.min("Timestamp").alias("first_seen"), F.max("Timestamp").alias("last_seen"))
+    return out.select("User_Agent", "requests", "distinct_users", "distinct_ips", "failures",
+                      (F.col("failures") * 100.0 / F.col("requests")).alias("failure_rate"),
+                      "sensitive_requests", "first_seen", "last_seen")

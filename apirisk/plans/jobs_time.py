@@ -90,3 +90,7 @@ def heavy_hitter_clients(spark, base_dir):
 
 def linked_accounts_by_ip(spark, base_dir):
     return graph.linked_accounts(stage(_log(spark, base_dir), "log"))
+
+
+def user_agent_profile(spark, base_dir):
+    return temporal.user_agent_profile(_log(spark, base_dir))

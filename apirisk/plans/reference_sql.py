@@ -267,6 +267,16 @@ WHERE Client_IP IS NOT NULL AND regexp_matches(lower(Endpoint),
   '/admin|/\\.git|/backup|/secrets|/wp-admin|/debug|/config|/env|/phpmyadmin|/cgi-bin|/shell|/setup|/manager|/db')
 GROUP BY Client_IP
 """
+USER_AGENT_PROFILE_SQL = """
+SELECT User_Agent, count(*) AS requests, count(DISTINCT Username) AS distinct_users,
+  count(DISTINCT Client_IP) AS distinct_ips, count(*) FILTER (WHERE HTTP_Status >= 400) AS failures,
+  100.0 * count(*) FILTER (WHERE HTTP_Status >= 400) / count(*) AS failure_rate,
+  count(*) FILTER (WHERE coalesce(regexp_matches(lower(Endpoint),
+    '/admin|/\\.git|/backup|/secrets|/wp-admin|/debug|/config|/env|/phpmyadmin|/cgi-bin|/shell|/setup|/manager|/db'),
+    false)) AS sensitive_requests,
+  min("Timestamp") AS first_seen, max("Timestamp") AS last_seen
+FROM clean_log WHERE User_Agent IS NOT NULL GROUP BY User_Agent
+"""
 CURRENT_SESSION_LABELS_SQL = "SELECT * FROM current_labels"
 DETECTION_QUALITY_SQL = """
 SELECT count(*) FILTER (WHERE truth AND predicted) AS tp,
@@ -302,6 +312,7 @@ _QUERIES = {
     "traffic_trend": ("clean_log", TRAFFIC_TREND_SQL),
     "endpoint_latency_profile": ("clean_log", ENDPOINT_LATENCY_PROFILE_SQL),
     "sensitive_endpoint_probes": ("clean_log", SENSITIVE_ENDPOINT_PROBES_SQL),
+    "user_agent_profile": ("clean_log", USER_AGENT_PROFILE_SQL),
     "request_features": ("log_features", REQUEST_FEATURES_SQL),
     "entity_features": ("log_features", ENTITY_FEATURES_SQL),
     "value_counts": ("log_features", VALUE_COUNTS_SQL),

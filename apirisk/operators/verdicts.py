@@ -17,7 +17,8 @@ LABEL_FIELDS = ["session_id", "persona", "source", "labeled_at"]
 def verdict_rank(prefix: str = "") -> Column:
     """Ordering of verdicts of one request: latest scored_at, then greater
     model_version, then -1 before 1, then greater anomaly_score."""
-    c = lambda n: F.col(prefix + n)
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
     return F.struct(c("scored_at"), c("model_version"), (-c("anomaly_label")).alias("neg_label"),
                     c("anomaly_score"))
 

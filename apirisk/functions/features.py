@@ -11,9 +11,34 @@ def hour_of(ts: Column) -> Column:
     return F.hour(ts)
 
 
+# Day names in weekday order, Monday first.
+DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
 def day_name(ts: Column) -> Column:
-    """Full English day name such as 'Monday'; null time gives null."""
-    return F.date_format(ts, "EEEE")
+    """Full English day name such as 'Monday'; null time gives null.
+
+    Taken from the calendar date, so it does not depend on the session time zone.
+    """
+    names = F.array(*[F.lit(d) for d in DAY_NAMES])
+    return F.when(ts.isNotNull(), F.element_at(names, F.weekday(ts) + 1))
+
+
+def truncate_to_second(ts: Column) -> Column:
+    """A zone-less timestamp cut to the whole second, without time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts), F.second(ts))
+
+
+def truncate_to_hour(ts: Column) -> Column:
+    """A zone-less timestamp cut to the hour, without time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def format_seconds(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text of a zone-less timestamp (null stays null)."""
+    return F.substring(truncate_to_second(ts).cast("string"), 1, 19)
 
 
 def is_weekend(ts: Column) -> Column:

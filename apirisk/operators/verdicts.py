@@ -63,7 +63,8 @@ def current_session_labels(labels: DataFrame) -> DataFrame:
     """
     norm = labels.withColumn("persona_n", normalise_persona(F.col("persona")))
     payload = F.struct(F.col("persona_n").alias("persona"), F.col("source"), F.col("labeled_at"))
-    rank = F.struct((-F.unix_micros(F.col("labeled_at").cast("timestamp"))).alias("age"),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    rank = F.struct(F.timestamp_diff("MICROSECOND", F.col("labeled_at"), epoch).alias("age"),
                     F.when(F.col("persona_n") == "malicious", 0).otherwise(1).alias("mal"),
                     F.col("persona_n"), F.col("source"))
     raw = F.struct(*[F.col(c) for c in LABEL_FIELDS])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apirisk.functions import rules
+from apirisk.functions.features import format_seconds
 from apirisk.operators.risk import top_by, user_risk_summary
 
 def _anomalous() -> F.Column:
@@ -145,7 +146,7 @@ def activity_table(scored: DataFrame) -> DataFrame:
     per-partition counts.
     """
     ordered = scored.select(
-        "Seq", F.date_format("Timestamp", "yyyy-MM-dd HH:mm:ss").alias("Time"), "Username",
+        "Seq", format_seconds(F.col("Timestamp")).alias("Time"), "Username",
         "Client_IP", "Endpoint", "HTTP_Status", "Anomaly_Label", "Risk_Score", "Risk_Category",
         "Detection_Reason")
     return global_position(ordered, [F.desc("Risk_Score"), F.asc("Seq")]).select(

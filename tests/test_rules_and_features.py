@@ -130,3 +130,22 @@ def test_validation_and_quarantine(spark):
         (4, "bad_latency", "NaN"), (4, "bad_status", "-"), (4, "bad_timestamp", "2026-02-30 10:00:00"),
         (5, "bad_latency", ""), (5, "bad_status", ""), (5, "bad_timestamp", "2026-03-02T10:00:00"),
     ]
+
+
+def test_time_features_do_not_depend_on_session_zone(spark):
+    from apirisk.plans.reports import activity_table
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2026-03-08 does not exist in New York (clocks skip an hour).
+        df = spark.createDataFrame([(1, dt.datetime(2026, 3, 8, 2, 30, 15), 200, "GET")],
+                                   "Seq long, Timestamp timestamp_ntz, HTTP_Status int, HTTP_Method string")
+        r = with_request_features(df).first()
+        assert (r.Hour, r.DayOfWeek, r.IsWeekend) == (2, "Sunday", 1)
+        scored = df.select("Seq", "Timestamp", F.lit("u").alias("Username"), F.lit("x").alias("Client_IP"),
+                           F.lit("/").alias("Endpoint"), "HTTP_Status", F.lit(1).alias("Anomaly_Label"),
+                           F.lit(0).alias("Risk_Score"), F.lit("Low Risk").alias("Risk_Category"),
+                           F.lit("none").alias("Detection_Reason"))
+        assert activity_table(scored).first().Time == "2026-03-08 02:30:15"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from apirisk import schemas
 from apirisk.operators.verdicts import latest_verdicts, verdict_rank
 from apirisk.sources.tables_store import is_committed, read_current, upsert_latest
+from apirisk.streaming.state import BatchState
 
 VERDICT_COLUMNS = ["request_id", "model_version", "scored_at", "anomaly_score", "anomaly_label"]
 
@@ -51,36 +52,47 @@ def current_verdict_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 # ---- per-user behaviour profiles --------------------------------------------
 
-def profile_part_writer(root: str):
+def _profile_counts(df: DataFrame) -> DataFrame:
+    return df.groupBy("Username").agg(
+        F.sum("requests").alias("requests"), F.sum("failures").alias("failures"),
+        F.sum("latency_sum").alias("latency_sum"), F.max("last_seen").alias("last_seen"))
+
+
+def profile_states(root: str, compact_every: int = 20) -> tuple[BatchState, BatchState]:
+    """Per-user counts and distinct user-endpoint pairs, merged on read."""
+    return (BatchState(root, "counts", _profile_counts, compact_every),
+            BatchState(root, "pairs", lambda df: df.distinct(), compact_every))
+
+
+def profile_part_writer(root: str, compact_every: int = 20):
     """A foreachBatch function that stores each batch's mergeable partial profile.
 
     Each batch overwrites only its own folders (counts and sums per user, and
     the distinct user-endpoint pairs), so a replay rewrites the same content.
     """
+    counts, pairs = profile_states(root, compact_every)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts = (batch.groupBy("Username")
-                 .agg(F.count(F.lit(1)).alias("requests"),
-                      F.count_if(F.col("HTTP_Status") >= 400).alias("failures"),
-                      F.sum("Response_Time_ms").alias("latency_sum"),
-                      F.max("Timestamp").alias("last_seen")))
-        parts.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
-        pairs = batch.select("Username", "Endpoint").distinct()
-        pairs.write.mode("overwrite").parquet(f"{root}/pairs/batch={batch_id}")
+        counts.write(batch.groupBy("Username")
+                     .agg(F.count(F.lit(1)).alias("requests"),
+                          F.count_if(F.col("HTTP_Status") >= 400).alias("failures"),
+                          F.sum("Response_Time_ms").alias("latency_sum"),
+                          F.max("Timestamp").alias("last_seen")), batch_id)
+        pairs.write(batch.select("Username", "Endpoint").distinct(), batch_id)
     return write
 
 
-def read_profiles(spark: SparkSession, root: str, retention_days: int | None = None) -> DataFrame:
-    """The merged profile table: one row per user over every stored batch.
+def read_profiles(spark: SparkSession, root: str, retention_days: int | None = None,
+                  upto_batch: int | None = None) -> DataFrame:
+    """The merged profile table: one row per user over the stored batches.
 
     With ``retention_days``, users not seen within that many days of the
     latest request are left out (stale profiles age away).
     """
-    counts = spark.read.parquet(f"{root}/counts")
-    pairs = spark.read.parquet(f"{root}/pairs")
-    merged = counts.groupBy("Username").agg(
-        F.sum("requests").alias("requests"), F.sum("failures").alias("failures"),
-        F.sum("latency_sum").alias("latency_sum"), F.max("last_seen").alias("last_seen"))
-    endpoints = (pairs.select("Username", "Endpoint").distinct().groupBy("Username")
+    counts_state, pairs_state = profile_states(root)
+    last = upto_batch if upto_batch is not None else 1 << 62
+    merged = counts_state.upto(spark, last)
+    endpoints = (pairs_state.upto(spark, last).groupBy("Username")
                  .agg(F.count("Endpoint").alias("unique_endpoints")))
     out = merged.join(endpoints, "Username", "left").select(
         "Username", "requests", "failures",

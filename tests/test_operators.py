@@ -162,3 +162,26 @@ def test_describe_matches_pandas(spark, sf_small):
         for stat, col in (("mean", "mean"), ("std", "std"), ("min", "min"), ("25%", "p25"),
                           ("50%", "p50"), ("75%", "p75"), ("max", "max")):
             assert math.isclose(getattr(r, col), float(desc.loc[stat, f]), rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_batch_state_snapshots_equal_full_merge(spark, tmp_path):
+    from apirisk.streaming.state import BatchState
+    state = BatchState(str(tmp_path / "state"), "counts",
+                       lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), compact_every=2)
+    all_rows = []
+    for b in range(7):
+        rows = [(f"k{(b + i) % 3}", b + i) for i in range(3)]
+        all_rows += rows
+        part = spark.createDataFrame(rows, "k string, n long")
+        state.write(part, b)
+        state.write(part, b)  # a replayed batch rewrites the same content
+        got = {r.k: r.n for r in state.upto(spark, b).collect()}
+        want = {}
+        for k, n in all_rows:
+            want[k] = want.get(k, 0) + n
+        assert got == want, b
+    early = {r.k: r.n for r in state.upto(spark, 2).collect()}
+    want_early = {}
+    for k, n in all_rows[:9]:
+        want_early[k] = want_early.get(k, 0) + n
+    assert early == want_early

@@ -11,12 +11,14 @@ from apirisk.sources import tables
 
 
 def detection_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and false-positive rate of the current verdicts against malicious sessions."""
     log = core.clean_log(spark, base_dir)
     labels = current_session_labels(tables.read_session_labels(spark, base_dir))
     return evaluation.detection_quality(log, labels, core.current_verdicts(spark, base_dir))
 
 
 def detection_quality_by_model_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same quality figures per model version, each version judged on its own latest verdicts."""
     log = core.clean_log(spark, base_dir)
     labels = current_session_labels(tables.read_session_labels(spark, base_dir))
     per_version = latest_verdicts_per_version(tables.read_model_verdicts(spark, base_dir))

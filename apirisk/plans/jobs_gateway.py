@@ -14,6 +14,7 @@ from apirisk.sources.tables_store import append_new_keys, commit, read_current
 
 
 def normalized_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The access log of the gateway records (no table is written)."""
     return normalize.normalize_gateway_requests(tables.read_gateway_requests(spark, base_dir))
 
 
@@ -34,10 +35,12 @@ def normalize_gateway_requests(spark: SparkSession, base_dir: str,
 
 
 def gateway_path_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gateway records per skip reason, repeated request or kept, to check the path filter."""
     return normalize.path_filter_audit(tables.read_gateway_requests(spark, base_dir))
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event hour: records, arrivals later than a minute and an hour, worst lag, out-of-order records."""
     return normalize.late_arrival_report(tables.read_gateway_requests(spark, base_dir))
 
 

@@ -63,6 +63,7 @@ def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) ->
 
 
 def user_risk_summary(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Per user: scored requests, anomalies, highest risk score and its category; writes the user summary table."""
     summary = risk.user_risk_summary(core.scored_requests(spark, base_dir))
     target = table or table_location(spark, base_dir, "user_risk_summary")
     write_table(summary, target)
@@ -70,26 +71,32 @@ def user_risk_summary(spark: SparkSession, base_dir: str, table: str | None = No
 
 
 def anomalous_requests(spark, base_dir):
+    """Every logged request whose current verdict is anomalous, with the user, address, endpoint, status, latency and behaviour context an analyst reads first."""
     return reports.anomalous_requests(core.labelled_requests(spark, base_dir))
 
 
 def anomaly_summary(spark, base_dir):
+    """Total, normal and anomalous requests among logged requests with a current verdict, and the anomalous share."""
     return reports.anomaly_summary(core.labelled_requests(spark, base_dir))
 
 
 def top_anomalous_users(spark, base_dir):
+    """The ten users with the most anomalous requests (ties by name), to see who attracts the detector."""
     return reports.top_anomalous_users(core.labelled_requests(spark, base_dir))
 
 
 def anomalous_endpoints(spark, base_dir):
+    """Anomalous requests per endpoint, for every endpoint with at least one: which paths attract abuse."""
     return reports.anomalous_endpoints(core.labelled_requests(spark, base_dir))
 
 
 def slowest_anomalies(spark, base_dir):
+    """The ten slowest anomalous requests, with user, endpoint and failure rate."""
     return reports.slowest_anomalies(core.labelled_requests(spark, base_dir))
 
 
 def user_anomaly_context(spark, base_dir):
+    """Requests and anomalies per user among scored requests: the context the user rules read."""
     return reports.user_anomaly_context(core.labelled_requests(spark, base_dir))
 
 
@@ -108,54 +115,67 @@ def _scored(spark, base_dir, keep_tiers=False):
 
 
 def top_user_summaries(spark, base_dir):
+    """The ten users whose riskiest request scores highest, with their volume and anomalies."""
     return reports.top_user_summaries(_scored(spark, base_dir))
 
 
 def risk_kpis(spark, base_dir):
+    """Dashboard headline: requests scored, anomalies, anomaly share and the highest risk score."""
     return reports.risk_kpis(_scored(spark, base_dir))
 
 
 def risky_user_count(spark, base_dir):
+    """How many users have a request scoring at least 65 (high risk)."""
     return reports.risky_user_count(_scored(spark, base_dir))
 
 
 def risk_categories_present(spark, base_dir):
+    """The risk categories that occur, as one sorted comma-separated line."""
     return reports.risk_categories_present(_scored(spark, base_dir))
 
 
 def risk_category_distribution(spark, base_dir):
+    """Scored requests per risk category, always all four in severity order."""
     return reports.risk_category_distribution(_scored(spark, base_dir))
 
 
 def top_risky_users(spark, base_dir):
+    """The ten users with the highest single risk score, for the dashboard bar chart."""
     return reports.top_risky_users(_scored(spark, base_dir))
 
 
 def suspicious_endpoints(spark, base_dir):
+    """The ten endpoints most often hit by high-risk requests (score 65 or more)."""
     return reports.suspicious_endpoints(_scored(spark, base_dir))
 
 
 def anomaly_timeline(spark, base_dir):
+    """Anomalous requests per day from the first to the last anomalous day, quiet days as zero."""
     return reports.anomaly_timeline(_scored(spark, base_dir))
 
 
 def activity_table(spark, base_dir):
+    """Every scored request from highest to lowest risk, with formatted time and explanation."""
     return reports.activity_table(_scored(spark, base_dir))
 
 
 def ip_risk_summary(spark, base_dir):
+    """Risk per client address, exposing addresses that concentrate risky traffic from many users."""
     return reports.ip_risk_summary(_scored(spark, base_dir))
 
 
 def daily_risk_category_counts(spark, base_dir):
+    """Scored requests per day and risk category, zero-filled, to watch the risk mix over time."""
     return reports.daily_risk_category_counts(_scored(spark, base_dir))
 
 
 def risk_rule_hits(spark, base_dir):
+    """How often each rule tier fires and how often its reason survives the four-reason cut."""
     return reports.risk_rule_hits(_scored(spark, base_dir, keep_tiers=True))
 
 
 def session_risk_summary(spark, base_dir):
+    """Risk per session id: requests, anomalies, highest score and span, since attacks come as sessions."""
     return reports.session_risk_summary(_scored(spark, base_dir))
 
 

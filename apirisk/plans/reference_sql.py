@@ -267,6 +267,122 @@ WHERE Client_IP IS NOT NULL AND regexp_matches(lower(Endpoint),
   '/admin|/\\.git|/backup|/secrets|/wp-admin|/debug|/config|/env|/phpmyadmin|/cgi-bin|/shell|/setup|/manager|/db')
 GROUP BY Client_IP
 """
+GATEWAY_PATH_FILTER_AUDIT_SQL = """
+WITH r AS (
+  SELECT seq, request_id,
+    CASE WHEN path IS NULL THEN 'null_path' WHEN path = '' THEN 'empty_path'
+         WHEN starts_with(path, '/static/') THEN 'static'
+         WHEN starts_with(path, '/favicon.ico') THEN 'favicon'
+         WHEN starts_with(path, '/hybridaction/') THEN 'hybridaction' END AS skip
+  FROM gateway_requests),
+passing AS (SELECT *, min(seq) OVER (PARTITION BY request_id) AS first_seq FROM r WHERE skip IS NULL)
+SELECT reason, count(*) AS records FROM (
+  SELECT skip AS reason FROM r WHERE skip IS NOT NULL
+  UNION ALL
+  SELECT CASE WHEN request_id IS NOT NULL AND seq > first_seq THEN 'repeated_request' ELSE 'kept' END
+  FROM passing)
+GROUP BY reason
+"""
+LATE_ARRIVAL_REPORT_SQL = """
+WITH o AS (SELECT *, lag(event_time) OVER (ORDER BY seq) AS prev_time,
+             date_diff('microsecond', event_time, received_at) AS lag_us FROM gateway_requests)
+SELECT date_trunc('hour', event_time) AS event_hour, count(*) AS records,
+  count(*) FILTER (WHERE lag_us > 60000000) AS late_1m,
+  count(*) FILTER (WHERE lag_us > 3600000000) AS late_1h,
+  max(lag_us) / 1000000.0 AS max_lag_seconds,
+  count(*) FILTER (WHERE event_time < prev_time) AS out_of_order
+FROM o GROUP BY 1
+"""
+REQUEST_RATE_SLIDING_SQL = """
+WITH w AS (
+  SELECT Username, Endpoint,
+    date_trunc('minute', "Timestamp") - INTERVAL (k) MINUTE AS window_start
+  FROM clean_log, range(5) t(k)
+  WHERE "Timestamp" IS NOT NULL AND Username IS NOT NULL)
+SELECT Username, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+  count(*) AS requests, count(DISTINCT Endpoint) AS distinct_endpoints
+FROM w GROUP BY Username, window_start
+"""
+INTER_REQUEST_GAP_STATS_SQL = """
+SELECT Username, count(*) AS n_gaps, avg(gap_seconds) AS mean_gap, stddev_samp(gap_seconds) AS std_gap,
+  min(gap_seconds) AS min_gap, max(gap_seconds) AS max_gap,
+  count(*) FILTER (WHERE gap_seconds = 0) AS zero_gaps
+FROM (""" + INTER_REQUEST_GAPS_SQL + """) WHERE gap_seconds IS NOT NULL GROUP BY Username
+"""
+BRUTE_FORCE_LOGIN_SOURCES_SQL = """
+SELECT Client_IP, count(*) FILTER (WHERE failed_logins >= 10) AS burst_windows,
+  max(failed_logins) AS peak_failed_logins,
+  arg_min(window_start, (-failed_logins, window_start)) AS peak_window_start,
+  sum(failed_logins) AS total_failed_logins, max(distinct_usernames) AS max_distinct_usernames
+FROM (""" + FAILED_AUTH_FREQUENCY_SQL + """) GROUP BY Client_IP HAVING count(*) FILTER (WHERE failed_logins >= 10) > 0
+"""
+PATTERN_CHANGE_SQL = """
+WITH r AS (SELECT Username, CAST("Timestamp" AS DATE) AS day FROM clean_log
+           WHERE "Timestamp" IS NOT NULL AND Username IS NOT NULL),
+last AS (SELECT max(CAST("Timestamp" AS DATE)) AS last_day FROM clean_log WHERE "Timestamp" IS NOT NULL),
+c AS (SELECT Username, day, count(*) AS requests FROM r GROUP BY ALL),
+f AS (SELECT Username, min(day) AS first_day FROM c GROUP BY Username),
+g AS (SELECT Username, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM f, last),
+d AS (SELECT g.Username, g.day, coalesce(c.requests, 0) AS requests FROM g
+      LEFT JOIN c ON c.Username = g.Username AND c.day = g.day),
+s AS (SELECT *, avg(requests) OVER w AS m, stddev_samp(requests) OVER w AS sd, count(requests) OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY Username ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT Username, day, requests,
+  CASE WHEN n >= 1 THEN m END AS baseline_mean, CASE WHEN n >= 2 THEN sd END AS baseline_std,
+  CASE WHEN n >= 2 AND sd <> 0 THEN (requests - m) / sd END AS z_score
+FROM s
+"""
+HEAVY_HITTER_CLIENTS_SQL = """
+WITH t AS (SELECT count(*) AS n FROM clean_log)
+SELECT Client_IP, count(*) AS requests_est, count(*) / any_value(t.n) AS share_est
+FROM clean_log, t WHERE Client_IP IS NOT NULL GROUP BY Client_IP
+HAVING count(*) >= 0.01 * any_value(t.n)
+"""
+DESCRIBE_FEATURES_SQL = """
+SELECT feature, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+  max(v) AS max
+FROM (
+  SELECT 'Requests_Per_User' AS feature, CAST(Requests_Per_User AS DOUBLE) AS v FROM log_features
+  UNION ALL SELECT 'Requests_Per_IP' AS feature, CAST(Requests_Per_IP AS DOUBLE) AS v FROM log_features
+  UNION ALL SELECT 'Requests_Per_Session' AS feature, CAST(Requests_Per_Session AS DOUBLE) AS v FROM log_features
+  UNION ALL SELECT 'Unique_Endpoints_Per_User' AS feature, CAST(Unique_Endpoints_Per_User AS DOUBLE) AS v FROM log_features
+  UNION ALL SELECT 'Failure_Rate_Per_User' AS feature, CAST(Failure_Rate_Per_User AS DOUBLE) AS v FROM log_features
+  UNION ALL SELECT 'Average_Response_Time_User' AS feature, CAST(Average_Response_Time_User AS DOUBLE) AS v FROM log_features)
+GROUP BY feature
+"""
+DAILY_RISK_CATEGORY_COUNTS_SQL = """
+WITH r AS (SELECT CAST("Timestamp" AS DATE) AS day, Risk_Category FROM risk_scores
+           WHERE "Timestamp" IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM r HAVING count(*) > 0),
+cats AS (SELECT * FROM (VALUES ('Low Risk'), ('Medium Risk'), ('High Risk'), ('Critical Risk')) v(Risk_Category))
+SELECT days.day, cats.Risk_Category, count(r.day) AS requests
+FROM days CROSS JOIN cats LEFT JOIN r ON r.day = days.day AND r.Risk_Category = cats.Risk_Category
+GROUP BY ALL
+"""
+RISK_RULE_HITS_SQL = """
+WITH t AS (
+  SELECT list_filter([
+      CASE WHEN pt1 = 40 THEN '1' END,
+      CASE WHEN pt2 = 20 THEN '2a' WHEN pt2 = 12 THEN '2b' WHEN pt2 = 6 THEN '2c' END,
+      CASE WHEN pt3 = 20 THEN '3' END,
+      CASE WHEN pt4 = 10 THEN '4a' WHEN pt4 = 15 THEN '4b' END,
+      CASE WHEN pt5 = 10 THEN '5a' WHEN pt5 = 6 THEN '5b' END,
+      CASE WHEN pt6 = 10 THEN '6a' WHEN pt6 = 5 THEN '6b' END,
+      CASE WHEN pt7 = 10 THEN '7a' WHEN pt7 = 6 THEN '7b' END,
+      CASE WHEN pt8 = 8 THEN '8' END], lambda x: x IS NOT NULL) AS fired
+  FROM tiers),
+e AS (SELECT unnest(fired) AS tier, generate_subscripts(fired, 1) AS pos FROM t),
+dim AS (SELECT * FROM (VALUES (0, '1', 40), (1, '2a', 20), (2, '2b', 12), (3, '2c', 6), (4, '3', 20),
+          (5, '4a', 10), (6, '4b', 15), (7, '5a', 10), (8, '5b', 6), (9, '6a', 10), (10, '6b', 5),
+          (11, '7a', 10), (12, '7b', 6), (13, '8', 8)) v(ord, tier, points))
+SELECT dim.tier, CAST(dim.points AS INTEGER) AS points, count(e.tier) AS hits,
+  count(e.tier) FILTER (WHERE e.pos <= 4) AS shown
+FROM dim LEFT JOIN e ON e.tier = dim.tier GROUP BY dim.tier, dim.points
+"""
+
 USER_AGENT_PROFILE_SQL = """
 SELECT User_Agent, count(*) AS requests, count(DISTINCT Username) AS distinct_users,
   count(DISTINCT Client_IP) AS distinct_ips, count(*) FILTER (WHERE HTTP_Status >= 400) AS failures,
@@ -313,6 +429,14 @@ _QUERIES = {
     "endpoint_latency_profile": ("clean_log", ENDPOINT_LATENCY_PROFILE_SQL),
     "sensitive_endpoint_probes": ("clean_log", SENSITIVE_ENDPOINT_PROBES_SQL),
     "user_agent_profile": ("clean_log", USER_AGENT_PROFILE_SQL),
+    "request_rate_sliding": ("clean_log", REQUEST_RATE_SLIDING_SQL),
+    "inter_request_gap_stats": ("clean_log", INTER_REQUEST_GAP_STATS_SQL),
+    "brute_force_login_sources": ("clean_log", BRUTE_FORCE_LOGIN_SOURCES_SQL),
+    "pattern_change": ("clean_log", PATTERN_CHANGE_SQL),
+    "heavy_hitter_clients": ("clean_log", HEAVY_HITTER_CLIENTS_SQL),
+    "describe_features": ("log_features", DESCRIBE_FEATURES_SQL),
+    "daily_risk_category_counts": ("risk_scores", DAILY_RISK_CATEGORY_COUNTS_SQL),
+    "risk_rule_hits": ("risk_scores", RISK_RULE_HITS_SQL),
     "request_features": ("log_features", REQUEST_FEATURES_SQL),
     "entity_features": ("log_features", ENTITY_FEATURES_SQL),
     "value_counts": ("log_features", VALUE_COUNTS_SQL),
@@ -341,6 +465,8 @@ _QUERIES = {
 }
 
 def _defs(names: list[str]) -> str:
+    if not names:
+        return ""
     parts = []
     for name in names:
         text = (_SQL_DIR / f"{name}.sql").read_text()
@@ -353,6 +479,8 @@ _OTHER = {
     "current_session_labels": (["current_labels"], CURRENT_SESSION_LABELS_SQL),
     "detection_quality": (_CHAIN[:3] + ["current_labels"], DETECTION_QUALITY_SQL),
     "normalize_gateway_requests": (["gateway_log"], NORMALIZE_GATEWAY_REQUESTS_SQL),
+    "gateway_path_filter_audit": ([], GATEWAY_PATH_FILTER_AUDIT_SQL),
+    "late_arrival_report": ([], LATE_ARRIVAL_REPORT_SQL),
 }
 
 

@@ -393,6 +393,45 @@ SELECT User_Agent, count(*) AS requests, count(DISTINCT Username) AS distinct_us
   min("Timestamp") AS first_seen, max("Timestamp") AS last_seen
 FROM clean_log WHERE User_Agent IS NOT NULL GROUP BY User_Agent
 """
+FEATURE_MATRIX_SQL = """
+SELECT Seq, [coalesce(CAST(Hour AS DOUBLE), 0.0), coalesce(CAST(IsWeekend AS DOUBLE), 0.0),
+  coalesce(CAST(HTTP_Method_Encoded AS DOUBLE), 0.0), coalesce(CAST(HTTP_Status AS DOUBLE), 0.0),
+  coalesce(Response_Time_ms, 0.0), coalesce(CAST(IsFailure AS DOUBLE), 0.0),
+  coalesce(CAST(Requests_Per_User AS DOUBLE), 0.0), coalesce(CAST(Requests_Per_IP AS DOUBLE), 0.0),
+  coalesce(CAST(Requests_Per_Session AS DOUBLE), 0.0),
+  coalesce(CAST(Unique_Endpoints_Per_User AS DOUBLE), 0.0), coalesce(Failure_Rate_Per_User, 0.0),
+  coalesce(Average_Response_Time_User, 0.0)] AS features
+FROM log_features
+"""
+EXPORT_RISK_SCORES_SQL = "SELECT * EXCLUDE (Seq) FROM risk_scores"
+UPSERT_ACCESS_LOG_SQL = """
+SELECT *, 'existing' AS origin FROM clean_log
+UNION ALL
+SELECT g.*, 'new' AS origin FROM gateway_log g
+WHERE g.Request_ID NOT IN (SELECT Request_ID FROM clean_log WHERE Request_ID IS NOT NULL)
+"""
+DETECTION_QUALITY_BY_MODEL_VERSION_SQL = """
+WITH per_version AS (
+  SELECT request_id, model_version, anomaly_label FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id, model_version
+                                 ORDER BY scored_at DESC, anomaly_label ASC, anomaly_score DESC NULLS LAST) AS rn
+    FROM model_verdicts WHERE anomaly_label IS NOT NULL) WHERE rn = 1),
+rows AS (SELECT v.model_version, l.is_malicious AS truth, v.anomaly_label = -1 AS predicted
+         FROM clean_log c JOIN current_labels l ON c.Session_ID = l.session_id
+         JOIN per_version v ON c.Request_ID = v.request_id)
+SELECT model_version, count(*) FILTER (WHERE truth AND predicted) AS tp,
+  count(*) FILTER (WHERE NOT truth AND predicted) AS fp,
+  count(*) FILTER (WHERE truth AND NOT predicted) AS fn,
+  count(*) FILTER (WHERE NOT truth AND NOT predicted) AS tn,
+  CAST(count(*) FILTER (WHERE truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE predicted), 0) AS precision,
+  CAST(count(*) FILTER (WHERE truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE truth), 0) AS recall,
+  CAST(count(*) FILTER (WHERE NOT truth AND predicted) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE NOT truth), 0) AS false_positive_rate
+FROM rows GROUP BY model_version
+"""
+
 CURRENT_SESSION_LABELS_SQL = "SELECT * FROM current_labels"
 DETECTION_QUALITY_SQL = """
 SELECT count(*) FILTER (WHERE truth AND predicted) AS tp,
@@ -438,6 +477,8 @@ _QUERIES = {
     "daily_risk_category_counts": ("risk_scores", DAILY_RISK_CATEGORY_COUNTS_SQL),
     "risk_rule_hits": ("risk_scores", RISK_RULE_HITS_SQL),
     "request_features": ("log_features", REQUEST_FEATURES_SQL),
+    "feature_matrix": ("log_features", FEATURE_MATRIX_SQL),
+    "export_risk_scores": ("risk_scores", EXPORT_RISK_SCORES_SQL),
     "entity_features": ("log_features", ENTITY_FEATURES_SQL),
     "value_counts": ("log_features", VALUE_COUNTS_SQL),
     "hourly_traffic_heatmap": ("log_features", HOURLY_TRAFFIC_HEATMAP_SQL),
@@ -481,18 +522,24 @@ _OTHER = {
     "normalize_gateway_requests": (["gateway_log"], NORMALIZE_GATEWAY_REQUESTS_SQL),
     "gateway_path_filter_audit": ([], GATEWAY_PATH_FILTER_AUDIT_SQL),
     "late_arrival_report": ([], LATE_ARRIVAL_REPORT_SQL),
+    "upsert_access_log": (["clean_log", "gateway_log"], UPSERT_ACCESS_LOG_SQL),
+    "detection_quality_by_model_version": (["clean_log", "current_labels"],
+                                           DETECTION_QUALITY_BY_MODEL_VERSION_SQL),
 }
 
 
 def reference_sql() -> dict[str, str]:
     """Complete DuckDB statements by job name."""
-    out = {}
-    for name, (prefix, stmt) in _QUERIES.items():
-        body = stmt.strip()
-        if body.upper().startswith("WITH "):
-            out[name] = _with(prefix).rstrip() + ",\n" + body[5:]
-        else:
-            out[name] = _with(prefix) + body
-    for name, (defs, stmt) in _OTHER.items():
-        out[name] = _defs(defs) + stmt
+    out = {name: _compose(_with(prefix), stmt) for name, (prefix, stmt) in _QUERIES.items()}
+    out.update({name: _compose(_defs(defs), stmt) for name, (defs, stmt) in _OTHER.items()})
     return out
+
+
+def _compose(definitions: str, statement: str) -> str:
+    """Prepend shared definitions, merging a statement's own WITH list into them."""
+    body = statement.strip()
+    if not definitions:
+        return body
+    if body.upper().startswith("WITH "):
+        return definitions.rstrip() + ",\n" + body[5:]
+    return definitions + body

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("access_log", "model_verdicts", "session_labels", "gateway_requests", "events")
@@ -35,6 +36,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
     try:
@@ -57,6 +60,8 @@ def _sort_text(x) -> str:
 
 
 def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b

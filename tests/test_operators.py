@@ -185,3 +185,34 @@ def test_batch_state_snapshots_equal_full_merge(spark, tmp_path):
     for k, n in all_rows[:9]:
         want_early[k] = want_early.get(k, 0) + n
     assert early == want_early
+
+
+def test_linked_accounts_on_the_log_match_union_find(spark, sf_mid):
+    from apirisk.plans import jobs_time
+    got = {r.Username: (r.cluster_id, r.cluster_size)
+           for r in jobs_time.linked_accounts_by_ip(spark, sf_mid).collect()}
+    pdf = core.clean_log(spark, sf_mid).select("Username", "Session_ID", "Client_IP").toPandas()
+    acc = pdf[pdf.Username.notna() & (pdf.Username != "anonymous")]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+    small = acc.dropna(subset=["Client_IP"]).groupby("Client_IP")["Username"].nunique()
+    small = set(small[small <= 10].index)
+    for key in ("Session_ID", "Client_IP"):
+        for value, g in acc.dropna(subset=[key]).groupby(key):
+            if key == "Client_IP" and value not in small:
+                continue
+            names = sorted(set(g.Username))
+            for other in names[1:]:
+                a, b = find(other), find(names[0])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+    clusters = {}
+    for u in set(acc.Username):
+        clusters.setdefault(find(u), []).append(u)
+    want = {u: (min(m), len(m)) for m in clusters.values() for u in m}
+    assert got == want

@@ -216,3 +216,14 @@ def test_linked_accounts_on_the_log_match_union_find(spark, sf_mid):
         clusters.setdefault(find(u), []).append(u)
     want = {u: (min(m), len(m)) for m in clusters.values() for u in m}
     assert got == want
+
+
+def test_access_log_csv_reads_like_the_table(spark, sf_small, tmp_path):
+    from apirisk.sources import tables
+    from apirisk.sources.access_log import read_access_log_csv, validate_access_log
+    raw = tables.read_access_log_text(spark, sf_small)
+    exchange.write_csv(raw, str(tmp_path / "log_csv"))
+    from_csv = read_access_log_csv(spark, str(tmp_path / "log_csv"), with_seq=True)
+    a = sorted(map(tuple, validate_access_log(from_csv).collect()), key=str)
+    b = sorted(map(tuple, validate_access_log(raw).collect()), key=str)
+    assert a == b

@@ -38,6 +38,7 @@ def connected_accounts(accounts: DataFrame, memberships: DataFrame,
     """(account, label): the least account name in its component."""
     labels = accounts.select("account", F.col("account").alias("label"))
     m = memberships.persist()
+    held = None
     for i in range(max_rounds):
         group_label = (m.join(labels, "account").groupBy("grp")
                        .agg(F.min("label").alias("glabel")))
@@ -51,6 +52,9 @@ def connected_accounts(accounts: DataFrame, memberships: DataFrame,
             new = new.persist()
         changed = (new.join(labels.withColumnRenamed("label", "old"), "account")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
+        if held is not None:
+            held.unpersist()
+        held = new if (i + 1) % checkpoint_every else None
         labels = new
         if changed == 0:
             break

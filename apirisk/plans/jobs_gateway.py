@@ -31,7 +31,8 @@ def normalize_gateway_requests(spark: SparkSession, base_dir: str,
         "day", F.coalesce(F.to_date("Timestamp").cast("string"), F.lit("unknown")))
     (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(target))
-    return spark.read.parquet(target).select(normalize.LOG_OUTPUT)
+    # With a declared schema the table also reads back when no day holds a row.
+    return spark.read.schema(log.schema).parquet(target).select(normalize.LOG_OUTPUT)
 
 
 def gateway_path_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -227,3 +227,25 @@ def test_access_log_csv_reads_like_the_table(spark, sf_small, tmp_path):
     a = sorted(map(tuple, validate_access_log(from_csv).collect()), key=str)
     b = sorted(map(tuple, validate_access_log(raw).collect()), key=str)
     assert a == b
+
+
+def test_exported_results_read_back_with_checks(spark, sf_small, tmp_path):
+    from apirisk.plans import jobs_risk
+    folder = str(tmp_path / "export")
+    rows = jobs_risk.export_risk_scores(spark, sf_small, folder=folder)
+    back = exchange.read_risk_scores(spark, f"{folder}/csv")
+    assert back.count() == rows.count() and "Risk_Score" in back.columns
+    assert exchange.read_anomaly_results(spark, f"{folder}/csv").count() == rows.count()
+    try:
+        exchange.read_risk_scores(spark, str(tmp_path / "absent"))
+    except FileNotFoundError:
+        pass
+    else:
+        raise AssertionError("expected FileNotFoundError")
+    exchange.write_csv(rows.drop("Risk_Score"), str(tmp_path / "no_score"))
+    try:
+        exchange.read_risk_scores(spark, str(tmp_path / "no_score"))
+    except ValueError as e:
+        assert "Risk_Score" in str(e)
+    else:
+        raise AssertionError("expected ValueError")

@@ -108,3 +108,14 @@ def test_detect_anomalies_laws_on_the_log(spark, sf_small):
     assert all(len(v) == 1 for v in seen.values())
     again = {r.Seq: r.Anomaly_Label for r in jobs_model.detect_anomalies(spark, sf_small).collect()}
     assert again == {r.Seq: r.Anomaly_Label for r in rows}
+
+
+def test_rescore_with_saved_forest_repeats_the_fit_labels(spark, sf_small):
+    from apirisk.plans import jobs_model
+    fitted = {r.Seq: (r.Anomaly_Score, r.Anomaly_Label)
+              for r in jobs_model.detect_anomalies(spark, sf_small).collect()}
+    rescored = {r.Seq: (r.Anomaly_Score, r.Anomaly_Label)
+                for r in jobs_model.rescore_with_saved_forest(spark, sf_small).collect()}
+    assert rescored.keys() == fitted.keys()
+    for seq, (score, lab) in fitted.items():
+        assert math.isclose(rescored[seq][0], score, rel_tol=1e-12) and rescored[seq][1] == lab

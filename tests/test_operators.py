@@ -249,3 +249,17 @@ def test_exported_results_read_back_with_checks(spark, sf_small, tmp_path):
         assert "Risk_Score" in str(e)
     else:
         raise AssertionError("expected ValueError")
+
+
+def test_dashboard_sections_equal_the_reports(spark, sf_small):
+    import json
+    from apirisk.plans import jobs_risk
+    dash = jobs_risk.dashboard_report(spark, sf_small).collect()
+    sections = {}
+    for r in dash:
+        sections.setdefault(r.section, []).append(json.loads(r.payload))
+    assert set(sections) == {"kpis", "risky_users", "categories_present", "category_distribution",
+                             "top_risky_users", "suspicious_endpoints", "anomaly_timeline", "activity"}
+    kpi = jobs_risk.risk_kpis(spark, sf_small).first().asDict()
+    assert sections["kpis"] == [kpi]
+    assert len(sections["activity"]) == jobs_risk.score_risk(spark, sf_small).count()

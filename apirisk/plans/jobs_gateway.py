@@ -24,13 +24,16 @@ def normalize_gateway_requests(spark: SparkSession, base_dir: str,
 
     The table is partitioned by the request day and written with dynamic
     partition overwrite, so a rerun over the same records rewrites the same
-    days with the same rows and leaves the table unchanged.
+    days with the same rows and leaves the table unchanged. Rows are
+    rebalanced by day before the write: adaptive execution splits a busy day
+    over several tasks and merges quiet ones, so each task writes a few large
+    day files instead of every task writing a small file for every day.
     """
     target = table or table_location(spark, base_dir, "access_log_by_day")
     log = normalized_log(spark, base_dir).withColumn(
         "day", F.coalesce(F.to_date("Timestamp").cast("string"), F.lit("unknown")))
-    (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
+    (log.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
     # With a declared schema the table also reads back when no day holds a row.
     return spark.read.schema(log.schema).parquet(target).select(normalize.LOG_OUTPUT)
 

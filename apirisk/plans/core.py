@@ -70,9 +70,11 @@ def attach_verdicts(feats: DataFrame, verdicts: DataFrame) -> DataFrame:
             .select(*feats.columns, "Anomaly_Label"))
 
 
-def labelled_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attach_verdicts(features(staged_clean_log(spark, base_dir)),
-                           current_verdicts(spark, base_dir))
+def labelled_requests(spark: SparkSession, base_dir: str,
+                      log: DataFrame | None = None) -> DataFrame:
+    """``A`` for the tables of ``base_dir``; ``log`` may pass an already staged ``L``."""
+    clean = log if log is not None else staged_clean_log(spark, base_dir)
+    return attach_verdicts(features(clean), current_verdicts(spark, base_dir))
 
 
 def score(labelled: DataFrame, keep_tiers: bool = False) -> DataFrame:

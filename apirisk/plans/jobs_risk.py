@@ -51,12 +51,13 @@ def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) ->
 
     Writes the risk-score table and logs how many log rows had no verdict.
     """
-    labelled = core.labelled_requests(spark, base_dir)
+    log_rows = core.staged_clean_log(spark, base_dir)
+    labelled = core.labelled_requests(spark, base_dir, log=log_rows)
     scored = core.scored_columns(core.score(labelled))
     target = table or table_location(spark, base_dir, "risk_scores")
     write_table(scored, target)
     result = spark.read.parquet(target)
-    total = core.clean_log(spark, base_dir).count()
+    total = log_rows.count()
     left_out = total - result.count()
     log.info("score_risk: %d of %d log requests have no current verdict", left_out, total)
     return result

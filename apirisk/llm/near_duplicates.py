@@ -6,14 +6,14 @@ on; each point of a process has a time, a register and a position in the
 interval, and counts if the position is below the weight. A register keeps its
 earliest point. Two documents agree on a register with a probability equal to
 their weighted Jaccard similarity. Documents that agree on all registers of a
-band meet in a bucket; the similarity of pairs that met is then computed from
-the full multisets.
-
-Inside a bucket not all pairs are compared. Some members lead, the most widely
-colliding first; every member of another group is compared with the leaders,
-which then leave the bucket, as all their links are known up to grouping. Once
-a bucket's members form one group it is done. The number of leaders grows from
-turn to turn, so no pair that matters is left out and few turns are needed.
+band meet in a bucket. Pairs that met and whose sizes and registers allow
+enough similarity are verified on the full multisets.
+
+Most links come from comparing every member of a bucket with one leader, the
+most widely colliding member. Buckets whose members are then still in several
+groups are compared in blocks inside tasks, which return only the links that
+join groups. No pair that could join two groups is left out, and the number of
+rows stays in proportion to the members of the buckets.
 """
 
 from __future__ import annotations
@@ -21,18 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apirisk.llm.common import read_table, ready, text_slices, with_fields
+from apirisk.llm.common import read_table, ready, starts_of, text_slices, with_fields
 from apirisk.llm.words import WordIds, mixed, shingles
 from apirisk.operators.components import least_member
 from apirisk.plans.staging import stage
 
-BANDS, ROWS = 24, 6
+BANDS, ROWS = 20, 5
 SIMILAR = 0.8
-LEADER_GROWTH = 8
+BLOCK_ROWS = 512
+REGISTER_BITS = 5
 PART = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,6 +101,33 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return key
 
 
+def register_marks(signature: np.ndarray) -> np.ndarray:
+    """A few bits of every register, packed into 64-bit integers."""
+    low = mixed(np.ascontiguousarray(signature).view(np.uint64)).astype(np.uint8)
+    bits = np.unpackbits(low[:, :, None], axis=2)[:, :, :REGISTER_BITS].reshape(len(signature), -1)
+    room = -bits.shape[1] % 64
+    return np.packbits(np.pad(bits, ((0, 0), (0, room))), axis=1).view(np.int64)
+
+
+def most_bits_apart(similar: float, registers: int) -> float:
+    """In how many bits the marks of two documents of this similarity may differ.
+
+    This is what to expect plus five standard deviations, so a similar pair is
+    taken for a different one less than once in a million.
+    """
+    off, half = 1 - similar, REGISTER_BITS / 2
+    return registers * off * half + 5 * (registers * (off * half / 2 + off * similar * half**2)) ** 0.5
+
+
+def may_be_similar(a: Column, b: Column, similar: float, registers: int) -> Column:
+    """Whether the sizes and marks of two documents, (total, bits), allow the similarity."""
+    words = -(-registers * REGISTER_BITS // 64)
+    differ = sum((F.bit_count(F.get(a["bits"], F.lit(i)).bitwiseXOR(F.get(b["bits"], F.lit(i))))
+                  for i in range(words)), F.lit(0))
+    sized = F.least(a["total"], b["total"]) >= F.greatest(a["total"], b["total"]) * (similar - 1e-9)
+    return sized & (differ <= most_bits_apart(similar, registers))
+
+
 def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two bags; 0 if one is empty."""
     (ea, wa), (eb, wb) = a, b
@@ -110,7 +139,11 @@ def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
 
 
 def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(id, same, bands): exact-copy key and band keys of every text that has words."""
+    """(id, same, total, bits, bands) of every text that has words.
+
+    ``same`` tells exact copies; ``total`` and ``bits`` are the multiset's size and
+    register marks, ``bands`` its band keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
@@ -121,16 +154,17 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 filled = [i for i, (e, _) in enumerate(bags) if len(e)]
                 if not filled:
                     continue
-                keys = band_keys(signatures([bags[i] for i in filled], bands * rows), bands, rows)
+                signed = signatures([bags[i] for i in filled], bands * rows)
+                keys, marks = band_keys(signed, bands, rows), register_marks(signed)
+                totals = pa.array([int(bags[i][1].sum()) for i in filled], pa.int64())
                 rows_in = pa.array([part.start + i for i in filled])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, keys.size + 1, bands), pa.int32()),
-                    pa.array(keys.view(np.int64).ravel()))
+                lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()),
+                                                  pa.array(x.view(np.int64).ravel())) for x in (marks, keys)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows_in), batch.column(1).take(rows_in), lists],
-                    names=["id", "same", "bands"])
+                    [batch.column(0).take(rows_in), batch.column(1).take(rows_in), totals, *lists],
+                    names=["id", "same", "total", "bits", "bands"])
 
-    schema = with_fields(docs.select("id", "same"), "bands array<long>")
+    schema = with_fields(docs.select("id", "same"), "total long, bits array<long>, bands array<long>")
     return docs.select("id", "same", "text").mapInArrow(run, schema)
 
 
@@ -162,6 +196,70 @@ def compare(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     return both.mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def joining_links(rows: pd.DataFrame, similar: float, registers: int, words: WordIds) -> list[tuple]:
+    """Links that join groups among the members of one block pair of a bucket.
+
+    Pairs that also met in an earlier band are compared there. ``rows`` has the
+    columns id, text, grp, part, band, total, bits and bands.
+    """
+    rows = rows.sort_values("id", ignore_index=True)
+    bags = [weighted(shingles(words.of(t))) for t in rows["text"]]
+    sizes = np.array([len(e) for e, _ in bags])
+    _, elements = np.unique(np.concatenate([e for e, _ in bags]), return_inverse=True)
+    elements = np.split(elements, np.cumsum(sizes)[:-1])
+    held = np.zeros(sum(map(len, elements)) + 1, np.int64)
+    total, part = rows["total"].to_numpy(), rows["part"].to_numpy()
+    bits = np.stack(rows["bits"].to_numpy())
+    earlier = np.stack(rows["bands"].to_numpy())[:, :int(rows["band"].iloc[0])]
+    group = np.unique(rows["grp"].to_numpy(), return_inverse=True)[1]
+    apart, most = part.min() != part.max(), most_bits_apart(similar, registers)
+    links = []
+    for x in range(len(rows) - 1):
+        rest = slice(x + 1, None)
+        able = (group[rest] != group[x]) & (np.minimum(total[rest], total[x]) >=
+                                            np.maximum(total[rest], total[x]) * (similar - 1e-9))
+        if apart:
+            able &= part[rest] != part[x]
+        other = np.flatnonzero(able) + x + 1
+        other = other[(np.bitwise_count(bits[other] ^ bits[x]).sum(axis=1) <= most)
+                      & ~(earlier[other] == earlier[x]).any(axis=1)]
+        if not len(other):
+            continue
+        held[elements[x]] = bags[x][1]
+        counts = np.minimum(np.concatenate([bags[o][1] for o in other]),
+                            held[np.concatenate([elements[o] for o in other])])
+        shared = np.add.reduceat(counts, starts_of(sizes[other]))
+        held[elements[x]] = 0
+        for o in other[shared / (total[x] + total[other] - shared) >= similar]:
+            if group[o] != group[x]:
+                links.append((rows["id"][x], rows["id"][o]))
+                group[group == group[o]] = group[x]
+    return links
+
+
+def compare_blocks(members: DataFrame, texts: DataFrame, similar: float, registers: int) -> DataFrame:
+    """(a, b) links that join groups of the buckets in ``members``.
+
+    A bucket is dealt into blocks; a task gets each pair of blocks, so a large
+    bucket is spread over many tasks of bounded size.
+    """
+    blocks = stage(members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")),
+                   "blocks")
+    wanted = stage(members.select("id").distinct(), "wanted")
+    held = stage(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text"), "wanted_texts")
+    dealt = (members.join(blocks, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other"))
+             .join(held, "id")
+             .select("bucket", "x", "y", "id", "text", "grp", "part", "band", "mark.total", "mark.bits", "bands"))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(joining_links(rows, similar, registers, WordIds()), columns=["a", "b"])
+
+    found = members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    return dealt.groupBy("bucket", "x", "y").applyInPandas(run, found.schema)
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           similar: float = SIMILAR, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(key, group_id): each document's group of near copies, named by its least key.
@@ -171,40 +269,33 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     words are groups of their own. Rows that repeat a key get the same group.
     """
     ready(docs.sparkSession)
+    registers = bands * rows
     given = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).filter("id is not null")
     sketched = stage(sketch(given.withColumn("same", F.md5("text")), bands, rows), "sketches")
     copies = stage(sketched.groupBy("same").agg(F.min("id").alias("first")), "exact_copies")
     own = sketched.select("id", "same").join(copies, "same").select("id", "first")
-    single = sketched.join(copies.select(F.col("first").alias("id")), "id").dropDuplicates(["id"])
-    entries = stage(single.select("id", F.explode("bands").alias("bucket")), "bands")
+    single = stage(sketched.join(copies.select(F.col("first").alias("id")), "id").dropDuplicates(["id"])
+                   .select("id", F.struct("total", "bits").alias("mark"), "bands"), "single_copies")
+    entries = single.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = stage(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
-    open_ = stage(entries.join(shared, "bucket"), "collisions")
-    reach = stage(open_.groupBy("id").agg(F.sum("n").alias("reach")), "reach")
-    open_ = stage(open_.join(reach, "id").select("bucket", "id", "reach", F.col("id").alias("grp")), "open")
-    links, groups, leaders = None, None, 1
-    while not open_.isEmpty():
-        first = stage(open_.groupBy("bucket", F.pmod(F.xxhash64("id"), F.lit(leaders)).alias("part"))
-                      .agg(F.max(F.struct("reach", "id", "grp")).alias("lead"))
-                      .select("bucket", F.col("lead.id").alias("lead"), F.col("lead.grp").alias("lead_grp")),
-                      "leaders")
-        pairs = stage(open_.join(first, "bucket").filter("grp != lead_grp")
-                      .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-                      .distinct(), "pairs")
-        found = compare(pairs, given, similar)
-        links = stage(found if links is None else links.union(found), "near_links")
-        groups = stage(least_member(links), "near_groups")
-        rest = (open_.join(first.select("bucket", F.col("lead").alias("id")), ["bucket", "id"], "left_anti")
-                .join(groups, "id", "left")
-                .select("bucket", "id", "reach", F.coalesce("component_id", "id").alias("grp")))
-        rest = stage(rest, "open")
-        mixed_ = stage(rest.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"))
-                       .filter("x != y").select("bucket"), "mixed_buckets")
-        open_ = stage(rest.join(mixed_, "bucket"), "open")
-        leaders *= LEADER_GROWTH
-    if groups is not None:
-        own = (own.join(groups.withColumnRenamed("id", "first"), "first", "left")
-               .select("id", F.coalesce("component_id", "first").alias("first")))
-    own = stage(own.distinct(), "groups")
+    met = stage(entries.join(shared, "bucket"), "collisions")
+    reach = stage(met.groupBy("id").agg(F.sum("n").alias("reach")), "reach")
+    met = stage(met.drop("n").join(reach.join(single, "id"), "id"), "members")
+    lead = stage(met.groupBy("bucket").agg(F.max(F.struct("reach", "id", "mark")).alias("lead")), "leaders")
+    pairs = (met.join(lead, "bucket").filter(F.col("id") != F.col("lead.id"))
+             .filter(may_be_similar(F.col("mark"), F.col("lead.mark"), similar, registers))
+             .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
+    links = stage(compare(stage(pairs, "pairs"), given, similar), "near_links")
+    groups = stage(least_member(links), "near_groups")
+    met = stage(met.join(groups, "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
+                .select("bucket", "band", "id", "grp", "mark", "bands"), "grouped_members")
+    several = stage(met.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"))
+                    .filter("x != y").select("bucket"), "mixed_buckets")
+    joining = stage(compare_blocks(stage(met.join(several, "bucket"), "mixed_members"), given, similar, registers),
+                    "joining_links")
+    groups = stage(least_member(links.union(joining)), "near_groups")
+    own = stage(own.join(groups.withColumnRenamed("id", "first"), "first", "left")
+                .select("id", F.coalesce("component_id", "first").alias("first")).distinct(), "groups")
     return (docs.select(key).join(own.select(F.col("id").alias(key), "first"), key, "left")
             .select(key, F.coalesce("first", key).alias("group_id")))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apirisk.llm.common import read_table, ready, starts_of, sum_runs, text_slices, with_fields
+from apirisk.llm.words import mixed
 
 UNKNOWN = "und"
 BUCKETS = 1 << 17
@@ -28,13 +29,27 @@ WORDS = re.compile(r"[^\W\d_]+")
 REMEMBERED = 200_000
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features: the word, its first and last 1 to 3 letters, its runs of 2 and 3."""
-    marked = f"<{word}>"
-    names = [f"w{word}"]
-    names += [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3)]
-    names += [marked[i:i + n] for n in (2, 3) for i in range(min(len(marked), 40) - n + 1)]
-    return [zlib.crc32(name.encode()) % BUCKETS for name in names]
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all words end to end, and how many each word has.
+
+    They are the word itself and its runs of 2, 3 and 4 letters; marks before and
+    after the word make its first and last letters features of their own.
+    """
+    letters = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(letters))
+    found = np.zeros((len(letters), 4), np.uint64)
+    run = letters.copy()
+    for n in (1, 2, 3):
+        run[:-n] = mixed(run[:-n] * np.uint64(31) + letters[n:])
+        found[:, n] = run
+    first = starts_of(lengths)
+    found[first, 0] = [zlib.crc32(w.encode()) for w in words]
+    there = left[:, None] > np.arange(4)
+    there[:, 0] = False
+    there[first, 0] = True
+    counts = np.add.reduceat(there.sum(axis=1), first)
+    return (mixed(found[there]) % np.uint64(BUCKETS)).astype(np.int64), counts
 
 
 @dataclass
@@ -91,9 +106,10 @@ def learn(passages: list[tuple[str, str]], rounds: int = 6, rate: float = 0.5, j
         if words:
             sequences.append([ids.setdefault(w, len(ids)) for w in words])
             labels.append(languages.index(lang))
-    features = [np.array(word_features(w)) for w in ids]
-    counts = np.array([len(f) for f in features])
-    flat, begins = (np.concatenate(features) if features else np.zeros(0, np.int64)), starts_of(counts)
+    if not ids:
+        return LanguageField(languages, np.zeros((BUCKETS, n), np.float32), np.zeros((n, n)))
+    flat, counts = word_features(list(ids))
+    begins = starts_of(counts)
     weights, moves = np.zeros((BUCKETS, n)), np.zeros((n, n))
     squares, move_squares = np.full((BUCKETS, n), 1e-3), np.full((n, n), 1e-3)
     chunk = 60 * joined
@@ -145,9 +161,8 @@ class Reader:
             self.known, self.scores = {}, self.scores[:0]
         new = list({w for words in texts for w in words if w not in self.known})
         if new:
-            features = [word_features(w) for w in new]
-            sizes = np.array([len(f) for f in features])
-            sums = sum_runs(self.field.weights[np.concatenate(features)], sizes) / np.sqrt(sizes)[:, None]
+            features, sizes = word_features(new)
+            sums = sum_runs(self.field.weights[features], sizes) / np.sqrt(sizes)[:, None]
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate((self.scores, sums))
         n = sum(map(len, texts))

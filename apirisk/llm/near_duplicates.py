@@ -209,7 +209,7 @@ def joining_links(rows: pd.DataFrame, similar: float, registers: int, words: Wor
     elements = np.split(elements, np.cumsum(sizes)[:-1])
     held = np.zeros(sum(map(len, elements)) + 1, np.int64)
     total, part = rows["total"].to_numpy(), rows["part"].to_numpy()
-    bits = np.stack(rows["bits"].to_numpy())
+    bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
     earlier = np.stack(rows["bands"].to_numpy())[:, :int(rows["band"].iloc[0])]
     group = np.unique(rows["grp"].to_numpy(), return_inverse=True)[1]
     apart, most = part.min() != part.max(), most_bits_apart(similar, registers)

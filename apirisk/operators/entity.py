@@ -18,9 +18,15 @@ from apirisk.functions.features import is_failure
 
 
 def mean_exact(col: str) -> F.Column:
-    """Mean of a double column summed as a decimal, so the result does not
-    depend on how rows are split across tasks."""
-    return (F.sum(F.col(col).cast("decimal(30,9)")) / F.count(col)).cast("double")
+    """Mean of a double column that does not depend on how rows are split across tasks.
+
+    Values below 10^15 are summed as decimals; larger ones, which a decimal sum
+    might not hold, are summed as doubles.
+    """
+    small = F.abs(F.col(col)) < 1e15
+    total = (F.coalesce(F.sum(F.when(small, F.col(col)).cast("decimal(26,9)")).cast("double"), F.lit(0.0))
+             + F.coalesce(F.sum(F.when(~small, F.col(col))), F.lit(0.0)))
+    return F.when(F.count(col) > 0, total / F.count(col))
 
 
 def user_stats(log: DataFrame) -> DataFrame:

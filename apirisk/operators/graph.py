@@ -1,11 +1,9 @@
 """Linked accounts: connected components of accounts that share a session or
 a small client address.
 
-Accounts and the groups they appear in form a bipartite graph. Components are
-found by min-label propagation with two aggregations per round (group label =
-least account label in it; account label = least label of its groups), so a
-large group costs an aggregation, never the pairs of its members. Lineage is
-cut with ``checkpoint()`` every few rounds.
+Accounts and the groups they appear in form a bipartite graph. Its
+components are the clusters, so a large group costs one link per member, never
+the pairs of its members, and chains of any length are followed to their end.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apirisk.operators.components import component_roots
+
 MAX_ACCOUNTS_PER_ADDRESS = 10
 EXCLUDED_ACCOUNTS = ("anonymous",)
 
@@ -33,33 +33,15 @@ def account_memberships(log: DataFrame, max_per_ip: int = MAX_ACCOUNTS_PER_ADDRE
     return sessions.unionByName(ips)
 
 
-def connected_accounts(accounts: DataFrame, memberships: DataFrame,
-                       max_rounds: int = 50, checkpoint_every: int = 3) -> DataFrame:
+def connected_accounts(accounts: DataFrame, memberships: DataFrame) -> DataFrame:
     """(account, label): the least account name in its component."""
-    labels = accounts.select("account", F.col("account").alias("label"))
-    m = memberships.persist()
-    held = None
-    for i in range(max_rounds):
-        group_label = (m.join(labels, "account").groupBy("grp")
-                       .agg(F.min("label").alias("glabel")))
-        proposed = (m.join(group_label, "grp").groupBy("account")
-                    .agg(F.min("glabel").alias("plabel")))
-        new = (labels.join(proposed, "account", "left")
-               .select("account", F.least("label", F.coalesce("plabel", "label")).alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "account")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        if held is not None:
-            held.unpersist()
-        held = new if (i + 1) % checkpoint_every else None
-        labels = new
-        if changed == 0:
-            break
-    m.unpersist()
-    return labels
+    node = lambda kind, name: F.concat(F.lit(kind), F.col(name))
+    roots = component_roots(memberships.select(node("a:", "account").alias("a"), node("g:", "grp").alias("b")))
+    named = roots.filter(F.col("id").startswith("a:")).select(F.expr("substring(id, 3)").alias("account"), "root")
+    least = named.groupBy("root").agg(F.min("account").alias("label"))
+    labels = named.join(least, "root").select("account", "label")
+    return (accounts.join(labels, "account", "left")
+            .select("account", F.coalesce("label", "account").alias("label")))
 
 
 def linked_accounts(log: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of the column in one
 task. Here the ranks that a linearly interpolated percentile needs are located
 by narrowing a value band: each pass asks ``percentile_approx`` for a bracket
 around every target rank inside the current band and counts exactly how many
-values fall below and inside it. Once a band holds at most ``BAND_LIMIT``
+values fall below, on and between its bounds. A rank that falls on a bound is
+answered at once, so ties never have to be read. Once a band holds at most ``BAND_LIMIT``
 values, a bounded top-k (each task keeps at most that many) reads the exact
 value. A band shrinks by a factor of about a thousand per pass, so a hundred
 billion values need two or three passes over one column.
@@ -28,30 +29,37 @@ def _pick(band: DataFrame, col: str, offsets: list[int]) -> dict[int, float]:
     return {o: float(rows[o - lo][0]) for o in offsets}
 
 
-def _kth_values(values: DataFrame, col: str, ranks: list[int], n: int) -> dict[int, float]:
+def _kth_values(values: DataFrame, col: str, ranks: list[int], n: int,
+                limit: int = BAND_LIMIT) -> dict[int, float]:
     """Exact k-th smallest values (0-based ranks) of a non-null double column."""
-    if n <= BAND_LIMIT:
+    if n <= limit:
         return _pick(values, col, sorted(set(ranks)))
     out: dict[int, float] = {}
     for k in sorted(set(ranks)):
-        band, size, below = values, n, 0
-        while size > BAND_LIMIT:
-            t = k - below
+        band, size, t = values, n, k
+        while size > limit:
             step = 2.0 / APPROX_ACCURACY
             qa, qb = max(0.0, t / size - step), min(1.0, (t + 1) / size + step)
             a, b = band.agg(F.percentile_approx(col, [qa, qb], APPROX_ACCURACY)).first()[0]
-            row = band.agg(F.count_if(F.col(col) < a), F.count_if(F.col(col) <= b)).first()
-            n_below, n_upto = int(row[0]), int(row[1])
-            if not (n_below <= t < n_upto) or n_upto - n_below >= size:
-                break  # no progress: read the current band as it is
-            band = band.filter((F.col(col) >= a) & (F.col(col) <= b))
-            size, below = n_upto - n_below, below + n_below
-        out[k] = _pick(band, col, [k - below])[k - below]
+            v = F.col(col)
+            under_a, upto_a, under_b, upto_b = band.agg(
+                F.count_if(v < a), F.count_if(v <= a), F.count_if(v < b), F.count_if(v <= b)).first()
+            if under_a <= t < upto_a or under_b <= t < upto_b:
+                out[k] = float(a if t < upto_a else b)  # the rank falls on a bound, however often it occurs
+                break
+            if t < under_a:
+                band, size = band.filter(v < a), under_a
+            elif t >= upto_b:
+                band, size, t = band.filter(v > b), size - upto_b, t - upto_b
+            else:
+                band, size, t = band.filter((v > a) & (v < b)), under_b - upto_a, t - upto_a
+        else:
+            out[k] = _pick(band, col, [t])[t]
     return out
 
 
 def exact_percentiles(df: DataFrame, col: str, qs: list[float],
-                      n: int | None = None) -> tuple[dict[float, float | None], int]:
+                      n: int | None = None, limit: int = BAND_LIMIT) -> tuple[dict[float, float | None], int]:
     """Linearly interpolated percentiles (position q*(n-1)) of the non-null values.
 
     Returns ({q: value or None}, n). ``n``, the count of non-null values, may
@@ -67,7 +75,7 @@ def exact_percentiles(df: DataFrame, col: str, qs: list[float],
     for q in qs:
         i = math.floor(q * (n - 1))
         needed += [i, min(i + 1, n - 1)]
-    kth = _kth_values(values, col, needed, n)
+    kth = _kth_values(values, col, needed, n, limit)
     result = {}
     for q in qs:
         pos = q * (n - 1)

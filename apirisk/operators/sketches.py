@@ -22,7 +22,7 @@ def approx_latency_percentiles(log: DataFrame, qs=QUANTILES) -> DataFrame:
     agg = vals.agg(F.percentile_approx("v", list(qs), QUANTILE_ACCURACY).alias("p"),
                    F.count(F.lit(1)).alias("n"))
     return agg.select(F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
-                                                F.col("p").alias("v"))).alias("i", "z"), "n") \
+                                                F.coalesce("p", F.array(*[F.lit(None).cast("double") for _ in qs])).alias("v"))).alias("i", "z"), "n") \
         .select(F.col("z.q").alias("q"), F.when(F.col("n") > 0, F.col("z.v")).alias("value_ms"),
                 F.col("n"))
 

@@ -10,7 +10,7 @@ from apirisk.operators import normalize
 from apirisk.plans import core
 from apirisk.session import table_location
 from apirisk.sources import tables
-from apirisk.sources.tables_store import append_new_keys, commit, read_current
+from apirisk.sources.tables_store import append_new_keys, write_table
 
 
 def normalized_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,20 +22,17 @@ def normalize_gateway_requests(spark: SparkSession, base_dir: str,
                                table: str | None = None) -> DataFrame:
     """Normalise the gateway records and write the access-log table by day.
 
-    The table is partitioned by the request day and written with dynamic
-    partition overwrite, so a rerun over the same records rewrites the same
-    days with the same rows and leaves the table unchanged. Rows are
-    rebalanced by day before the write: adaptive execution splits a busy day
-    over several tasks and merges quiet ones, so each task writes a few large
-    day files instead of every task writing a small file for every day.
+    Each run commits a new version, partitioned by the request day, that holds
+    the given records and nothing of earlier inputs. Rows are rebalanced by day
+    before the write: adaptive execution splits a busy day over several tasks
+    and merges quiet ones, so each task writes a few large day files instead of
+    every task writing a small file for every day.
     """
     target = table or table_location(spark, base_dir, "access_log_by_day")
     log = normalized_log(spark, base_dir).withColumn(
         "day", F.coalesce(F.to_date("Timestamp").cast("string"), F.lit("unknown")))
-    (log.hint("rebalance", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
     # With a declared schema the table also reads back when no day holds a row.
-    return spark.read.schema(log.schema).parquet(target).select(normalize.LOG_OUTPUT)
+    return write_table(log.hint("rebalance", "day"), target, ["day"]).select(normalize.LOG_OUTPUT)
 
 
 def gateway_path_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,23 +59,15 @@ def check_log_batch(batch: DataFrame) -> None:
 def upsert_access_log(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Merge newly normalised gateway requests into the access-log table.
 
-    The table starts as the clean log. Each merge appends only batch rows
-    whose Request_ID the table lacks and commits a new table version
-    atomically; existing rows never change, so merging the same batch again
-    leaves the content as it was.
+    The result holds the whole clean log and the batch rows whose Request_ID it
+    lacks. It is committed as a new version, so a failed run leaves the table as
+    it was; merging the same batch again gives the same rows, and a log that has
+    grown is taken over in full.
     """
     target = table or table_location(spark, base_dir, "access_log_merged")
     batch = normalized_log(spark, base_dir)
     check_log_batch(batch)
     cols = schemas.CLEAN_LOG_COLUMNS
-    current = read_current(spark, target)
-    if current is None:
-        seed = core.clean_log(spark, base_dir).withColumn("origin", F.lit("existing"))
-        commit(seed, target)
-        current = read_current(spark, target)
+    existing = core.staged_clean_log(spark, base_dir).select(*cols).withColumn("origin", F.lit("existing"))
     fresh = batch.select(*cols).withColumn("origin", F.lit("new"))
-    merged = append_new_keys(current.select(*cols, "origin"), fresh, "Request_ID")
-    added = fresh.join(current.select("Request_ID").distinct(), "Request_ID", "left_anti")
-    if added.limit(1).count() > 0:
-        commit(merged, target)
-    return read_current(spark, target).select(*cols, "origin")
+    return write_table(append_new_keys(existing, fresh, "Request_ID"), target)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apirisk import schemas
-from apirisk.operators import risk
+from apirisk.operators import risk, verdicts
 from apirisk.plans import core, reports
 from apirisk.plans.staging import stage
-from apirisk.sources.tables_store import upsert_latest, write_table
+from apirisk.sources import tables
+from apirisk.sources.tables_store import merge_rows, write_table
 from apirisk.session import table_location
 
 log = logging.getLogger(__name__)
@@ -22,28 +23,19 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_model_verdicts(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
-    """V: one current verdict per request, upserted into the current-verdict table."""
-    v = core.current_verdicts(spark, base_dir)
-    target = table or table_location(spark, base_dir, "current_verdicts")
-    return upsert_latest(v, target, key=["request_id"], rank=lambda p: _verdict_rank(p))
+    """V: one current verdict per request over all verdicts merged so far.
 
-
-def _verdict_rank(prefix: str):
-    from apirisk.operators.verdicts import verdict_rank
-    return verdict_rank(prefix)
+    The table keeps every distinct verdict, so counts and ties come out the same
+    however the verdicts were split into merges.
+    """
+    target = table or table_location(spark, base_dir, "verdict_rows")
+    return verdicts.latest_verdicts(merge_rows(tables.read_model_verdicts(spark, base_dir), target))
 
 
 def current_session_labels(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
-    """One current persona per session, upserted into the current-label table."""
-    labels = core.current_labels(spark, base_dir)
-    target = table or table_location(spark, base_dir, "current_session_labels")
-
-    def rank(prefix: str):
-        # Latest first, then a malicious persona; remaining ties are settled by
-        # the whole row, as in the batch merge.
-        return F.struct(F.col(prefix + "labeled_at"),
-                        (F.col(prefix + "persona") == "malicious").alias("mal"))
-    return upsert_latest(labels, target, key=["session_id"], rank=rank)
+    """One current persona per session over all labels merged so far."""
+    target = table or table_location(spark, base_dir, "session_label_rows")
+    return verdicts.current_session_labels(merge_rows(tables.read_session_labels(spark, base_dir), target))
 
 
 def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -55,11 +47,10 @@ def score_risk(spark: SparkSession, base_dir: str, table: str | None = None) ->
     labelled = core.labelled_requests(spark, base_dir, log=log_rows)
     scored = core.scored_columns(core.score(labelled))
     target = table or table_location(spark, base_dir, "risk_scores")
-    write_table(scored, target)
-    result = spark.read.parquet(target)
+    result = write_table(scored, target)
     total = log_rows.count()
     left_out = total - result.count()
-    log.info("score_risk: %d of %d log requests have no current verdict", left_out, total)
+    log.warning("score_risk: %d of %d log requests have no current verdict", left_out, total)
     return result
 
 
@@ -67,8 +58,7 @@ def user_risk_summary(spark: SparkSession, base_dir: str, table: str | None = No
     """Per user: scored requests, anomalies, highest risk score and its category; writes the user summary table."""
     summary = risk.user_risk_summary(core.scored_requests(spark, base_dir))
     target = table or table_location(spark, base_dir, "user_risk_summary")
-    write_table(summary, target)
-    return spark.read.parquet(target)
+    return write_table(summary, target)
 
 
 def anomalous_requests(spark, base_dir):

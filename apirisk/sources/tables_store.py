@@ -76,12 +76,19 @@ def commit(df: DataFrame, root: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a plain Parquet table (used for outputs recomputed in full)."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table that is recomputed in full, and read it.
+
+    The rows go to a new version, so results that still read an earlier one
+    stay readable, and nothing of an earlier input is left in the table.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(commit(df, path, partition_by))
+
+
+def merge_rows(new: DataFrame, root: str) -> DataFrame:
+    """Add rows to a table of distinct rows and read it; merging rows again changes nothing."""
+    current = read_current(new.sparkSession, root, new.schema)
+    return write_table((new if current is None else current.unionByName(new)).distinct(), root)
 
 
 def upsert_latest(new: DataFrame, root: str, key: list[str],

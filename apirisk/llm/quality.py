@@ -9,9 +9,7 @@ shapes, which then scores every whole text.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apirisk.llm.common import read_table, ready, with_fields
+from apirisk.llm.common import read_table, ready, starts_of, sum_runs, text_slices, with_fields
+from apirisk.llm.words import mixed
 from apirisk.plans.staging import stage
 
 BUCKETS = 1 << 16
-REMEMBERED = 400_000
-PIECE = re.compile(r"\S+")
+SLICE = 200_000
 #: Very common short words of English, German, French and Spanish.
 COMMON = frozenset("""the of and to in is that it for was on are as with his they at be this from
 der die das und in den von zu mit sich des auf ist im dem nicht ein eine als auch
@@ -32,29 +30,98 @@ le la les de des et est en un une que qui dans du par pour au sur pas plus
 el los las y que en un una es por con no su para se al lo como""".split())
 
 
-def votes(text: str | None) -> list[int]:
-    """One vote of each labeller: 1 good, -1 bad, 0 none. Null and blank texts are bad to all."""
-    words = PIECE.findall(text) if text else []
-    n = len(words)
-    if not n:
-        return [-1] * 6
+class Characters:
+    """What each code point is, and a random number for it; filled in as code points are first seen."""
 
-    def judge(value: float, good: bool, bad: bool) -> int:
-        return 1 if good else -1 if bad else 0
+    SPACE, LETTER, CAPITAL, NAMED, SEEN = 1, 2, 4, 8, 128
 
-    size = sum(map(len, words))
-    letters = sum(map(str.isalpha, text))
-    upper = sum(map(str.isupper, text))
-    plain = [w.strip(".,;:!?").lower() for w in words]
-    symbols = 1 - letters / size
-    shouting = upper / max(1, letters)
-    stuck = sum(a == b for a, b in zip(plain, plain[1:])) / n
-    common = sum(w in COMMON for w in plain) / n
-    lone = sum(not any(map(str.isalnum, w)) for w in words) / n
-    top = max(Counter(plain).values()) / n
-    return [judge(symbols, symbols < 0.10, symbols > 0.20), judge(shouting, shouting < 0.15, shouting > 0.40),
-            judge(stuck, stuck < 0.03, stuck > 0.15), judge(common, common > 0.15, common < 0.03 and n > 20),
-            judge(lone, lone < 0.02, lone > 0.15), judge(top, top < 0.15, top > 0.35 and n > 20)]
+    def __init__(self):
+        self.kind = np.zeros(0x110000, np.uint8)
+        self.shape, self.plain = np.zeros(0x110000, np.uint64), np.zeros(0x110000, np.uint64)
+
+    def kinds(self, codes: np.ndarray) -> np.ndarray:
+        for code in np.unique(codes[self.kind[codes] == 0]).tolist():
+            c = chr(code)
+            self.kind[code] = (self.SEEN | c.isspace() * self.SPACE | c.isalpha() * self.LETTER
+                               | c.isupper() * self.CAPITAL | c.isalnum() * self.NAMED)
+            shape = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+            # Marks at the end of a word have no part in the plain word.
+            self.shape[code], self.plain[code] = ord(shape) + 1, 0 if c in ".,;:!?" else ord(c.lower()[0]) + 1
+        return self.kind[codes]
+
+
+class Words:
+    """The words of several texts end to end: hashes of each and counts over each text.
+
+    ``plain`` is the lower-case word without end marks and ``shape`` its runs of
+    capitals, small letters, digits and signs. ``lengths`` are the words of each text.
+    """
+
+    def __init__(self, texts: list[str | None], characters: Characters):
+        given = [f"{t or ''}\n" for t in texts]
+        codes = np.frombuffer("".join(given).encode("utf-32-le"), np.uint32)
+        kind = characters.kinds(codes)
+        inside = kind & Characters.SPACE == 0
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        first = np.flatnonzero(begins)
+        texts_at = starts_of(np.fromiter(map(len, given), np.int64, len(given)))
+        per_text = lambda x: np.add.reduceat(x, texts_at, dtype=np.int64) if len(texts_at) else np.zeros(0, np.int64)
+        self.lengths, self.size = per_text(begins), per_text(inside)
+        self.letters, self.capitals = (per_text(kind & bit != 0) for bit in (Characters.LETTER, Characters.CAPITAL))
+        if not len(first):
+            self.plain = self.shape = np.zeros(0, np.uint64)
+            self.lone = np.zeros(0, bool)
+            return
+        self.lone = np.add.reduceat(kind & Characters.NAMED != 0, first, dtype=np.int64) == 0
+        self.plain = self.hashes(characters.plain[codes], inside, first)
+        shape = characters.shape[codes]
+        turns = begins.copy()
+        turns[1:] |= inside[1:] & (shape[1:] != shape[:-1])
+        at = np.flatnonzero(turns)
+        self.shape = self.hashes(shape[at], True, np.searchsorted(at, first))
+
+    @staticmethod
+    def hashes(values: np.ndarray, inside: np.ndarray | bool, first: np.ndarray) -> np.ndarray:
+        """A hash of each run of ``values`` that begins at ``first``, from the values inside in their order."""
+        values, inside = values[first[0]:], inside if inside is True else inside[first[0]:]
+        first = first - first[0]
+        place = np.arange(len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+        spread = mixed(values + (place.astype(np.uint64) << np.uint64(32)))
+        return np.add.reduceat(np.where(inside & (values > 0), spread, np.uint64(0)), first)
+
+    def again(self) -> np.ndarray:
+        """Whether each word equals the one before it in its text."""
+        same = np.zeros(len(self.plain), bool)
+        same[1:] = self.plain[1:] == self.plain[:-1]
+        same[starts_of(self.lengths[self.lengths > 0])] = False
+        return same
+
+    def buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Feature buckets of each word and of its shape, which decides for rare signs."""
+        return tuple((mixed(x) % np.uint64(BUCKETS)).astype(np.int64) for x in (self.plain, ~self.shape))
+
+
+def votes(texts: list[str | None], characters: Characters) -> np.ndarray:
+    """One row of votes for each text: 1 good, -1 bad, 0 none. Null and blank texts are bad to all."""
+    words = Words(texts, characters)
+    known = np.sort(Words(sorted(COMMON), characters).plain)
+    common = known[np.minimum(np.searchsorted(known, words.plain), len(known) - 1)] == words.plain
+    stuck, common, lone = (sum_runs(x, words.lengths) for x in (words.again(), common, words.lone))
+    top = np.zeros(len(texts))
+    ends = np.cumsum(words.lengths)
+    for i in np.flatnonzero(words.lengths):
+        each = np.sort(words.plain[ends[i] - words.lengths[i]:ends[i]])
+        changes = np.flatnonzero(np.concatenate(([True], each[1:] != each[:-1], [True])))
+        top[i] = np.diff(changes).max()
+    n = np.maximum(words.lengths, 1)
+    symbols, shouting = 1 - words.letters / np.maximum(words.size, 1), words.capitals / np.maximum(words.letters, 1)
+    stuck, common, lone, top = (x / n for x in (stuck, common, lone, top))
+    judged = [(symbols < 0.10, symbols > 0.20), (shouting < 0.15, shouting > 0.40), (stuck < 0.03, stuck > 0.15),
+              (common > 0.15, (common < 0.03) & (n > 20)), (lone < 0.02, lone > 0.15),
+              (top < 0.15, (top > 0.35) & (n > 20))]
+    cast = np.stack([np.where(good, 1, np.where(bad, -1, 0)) for good, bad in judged], axis=1)
+    return np.where(words.lengths[:, None] > 0, cast, -1)
 
 
 def pattern_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -78,34 +145,29 @@ def pattern_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 1
     return good
 
 
-class HashedWords(dict):
-    """Word to feature bucket; the shape of its characters decides for rare signs."""
+def features(text: str, characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and their shares of the text's words; bucket 1 also counts words that repeat the last."""
+    words = Words([text], characters)
+    if not words.lengths[0]:
+        return np.array([0]), np.array([1.0])
+    found, counts = np.unique(np.concatenate((*words.buckets(), np.full(words.again().sum(), 1))), return_counts=True)
+    return found, counts / words.lengths[0]
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        shape = re.sub(r"(.)\1+", r"\1", "".join(
-            "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40]))
-        value = self[word] = (zlib.crc32(word.lower().encode()) % BUCKETS,
-                              zlib.crc32(b"#" + shape.encode()) % BUCKETS)
-        return value
 
-    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Buckets and their shares of the text's words, and whether a word repeats the last."""
-        words = PIECE.findall(text) if text else []
-        if not words:
-            return np.array([0]), np.array([1.0])
-        both = np.array([self[w] for w in words], np.int64)
-        again = np.flatnonzero(both[1:, 0] == both[:-1, 0])
-        found, counts = np.unique(np.concatenate((both.ravel(), np.full(len(again), 1))), return_counts=True)
-        return found, counts / len(words)
+def scores(texts: list[str | None], characters: Characters, weights: np.ndarray) -> np.ndarray:
+    """Probability of good text by the linear scorer; 0 for null and blank texts."""
+    words = Words(texts, characters)
+    word, shape = words.buckets()
+    total = sum_runs(weights[word] + weights[shape] + weights[1] * words.again(), words.lengths)
+    linear = total / np.maximum(words.lengths, 1) + weights[-1]
+    return np.where(words.lengths > 0, 1 / (1 + np.exp(-np.clip(linear, -30, 30))), 0.0)
 
 
 def fit_scorer(rows: list[tuple[str | None, float]], rounds: int = 8, rate: float = 0.5) -> np.ndarray:
     """Weights of a logistic scorer, the bias last, fitted to (text, probability) rows."""
     weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
-    words = HashedWords()
-    seen = [(*words.features(t), p) for t, p in rows]
+    characters = Characters()
+    seen = [(*features(t, characters), p) for t, p in rows]
     for _ in range(rounds):
         for at, share, target in seen:
             guess = 1 / (1 + np.exp(-np.clip(weights[at] @ share + weights[-1], -30, 30)))
@@ -121,9 +183,12 @@ def cast_votes(docs: DataFrame) -> DataFrame:
     """(key, votes) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        characters = Characters()
         for batch in batches:
-            cast = pa.array([votes(t.as_py()) for t in batch.column(1)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), cast], names=["key", "votes"])
+            texts = batch.column(1).to_pylist()
+            cast = [row for part in text_slices(texts, SLICE) for row in votes(texts[part], characters).tolist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cast, pa.list_(pa.int32()))],
+                                             names=["key", "votes"])
 
     return docs.select("key", "text").mapInArrow(run, with_fields(docs.select("key"), "votes array<int>"))
 
@@ -158,15 +223,11 @@ def score_quality(docs: DataFrame, key: str = "doc_id", sample: int = 6000, long
     weights = spark.sparkContext.broadcast(fit_scorer([(t, g) for t, g in rows]))  # half a megabyte
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, learned = HashedWords(), weights.value
+        characters, learned = Characters(), weights.value
         for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                text = text.as_py()
-                at, share = words.features(text)
-                score = 1 / (1 + np.exp(-np.clip(learned[at] @ share + learned[-1], -30, 30)))
-                scores.append(float(score) if text and not text.isspace() else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
+            texts = batch.column(1).to_pylist()
+            found = np.concatenate([scores(texts[part], characters, learned) for part in text_slices(texts, SLICE)] or [[]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())],
                                              names=["key", "quality"])
 
     scored = given.mapInArrow(run, with_fields(given.select("key"), "quality double"))

@@ -26,28 +26,27 @@ def component_roots(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     pairs = (links.select(F.col(a).alias("u"), F.col(b).alias("v"))
              .filter(F.col("u") != F.col("v")))
     edges = stage(pairs.union(pairs.select("v", "u")).distinct(), "links")
-    roots = None
-    turn = 0
+    moves: list[DataFrame] = []
     while not edges.isEmpty():
         rank = stage(edges.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
                      .select(F.col("u").alias("v"),
-                             F.struct("n", F.xxhash64("u", F.lit(turn)), F.col("u").alias("id"))
+                             F.struct("n", F.xxhash64("u", F.lit(len(moves))), F.col("u").alias("id"))
                              .alias("rank")), "link_rank")
         around = edges.join(rank, "v").select("u", "rank")
         moved = stage(around.union(rank.select("v", "rank")).groupBy("u")
                       .agg(F.max("rank").getField("id").alias("to")), "link_moves")
-        roots = (moved.select(F.col("u").alias("id"), F.col("to").alias("root")) if roots is None
-                 else roots.join(moved.withColumnRenamed("u", "root"), "root", "left")
-                 .select("id", F.coalesce("to", "root").alias("root")))
-        roots = stage(roots, "link_roots")
         half = edges.join(moved, "u").select(F.col("to").alias("x"), "v")
         edges = stage(half.join(moved.select(F.col("u").alias("v"), F.col("to").alias("y")), "v")
                       .filter(F.col("x") != F.col("y"))
                       .select(F.col("x").alias("u"), F.col("y").alias("v")).distinct(), "links")
-        turn += 1
-    if roots is None:
+        moves.append(moved)
+    if not moves:
         return edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
-    return roots
+    roots = moves[0].select(F.col("u").alias("id"), F.col("to").alias("root"))
+    for moved in moves[1:]:
+        roots = (roots.join(moved.withColumnRenamed("u", "root"), "root", "left")
+                 .select("id", F.coalesce("to", "root").alias("root")))
+    return stage(roots, "link_roots")
 
 
 def least_member(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

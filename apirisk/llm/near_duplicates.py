@@ -170,6 +170,7 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def compare(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     """The (a, b) pairs whose texts are at least ``similar``."""
+    # Written first, so that Spark knows its size and sends it to the texts while it is small.
     wanted = stage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
     held = stage(texts.join(wanted, "id").select("id", "text"), "wanted_texts")
     both = (pairs.join(held.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -197,23 +198,18 @@ def compare(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
 
 
 def joining_links(rows: pd.DataFrame, similar: float, registers: int, words: WordIds) -> list[tuple]:
-    """Links that join groups among the members of one block pair of a bucket.
+    """Links between the groups (grp) of one block pair's members, as few as join them.
 
     Pairs that also met in an earlier band are compared there. ``rows`` has the
     columns id, text, grp, part, band, total, bits and bands.
     """
     rows = rows.sort_values("id", ignore_index=True)
-    bags = [weighted(shingles(words.of(t))) for t in rows["text"]]
-    sizes = np.array([len(e) for e, _ in bags])
-    _, elements = np.unique(np.concatenate([e for e, _ in bags]), return_inverse=True)
-    elements = np.split(elements, np.cumsum(sizes)[:-1])
-    held = np.zeros(sum(map(len, elements)) + 1, np.int64)
     total, part = rows["total"].to_numpy(), rows["part"].to_numpy()
     bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
     earlier = np.stack(rows["bands"].to_numpy())[:, :int(rows["band"].iloc[0])]
     group = np.unique(rows["grp"].to_numpy(), return_inverse=True)[1]
     apart, most = part.min() != part.max(), most_bits_apart(similar, registers)
-    links = []
+    near, used = [], np.zeros(len(rows), bool)
     for x in range(len(rows) - 1):
         rest = slice(x + 1, None)
         able = (group[rest] != group[x]) & (np.minimum(total[rest], total[x]) >=
@@ -223,22 +219,38 @@ def joining_links(rows: pd.DataFrame, similar: float, registers: int, words: Wor
         other = np.flatnonzero(able) + x + 1
         other = other[(np.bitwise_count(bits[other] ^ bits[x]).sum(axis=1) <= most)
                       & ~(earlier[other] == earlier[x]).any(axis=1)]
+        if len(other):
+            near.append((x, other))
+            used[x] = used[other] = True
+    if not near:
+        return []
+    # Only the texts of pairs that may be similar are read.
+    bags = [weighted(shingles(words.of(t))) for t in rows["text"][used]]
+    place = np.cumsum(used) - 1
+    sizes = np.array([len(e) for e, _ in bags])
+    _, elements = np.unique(np.concatenate([e for e, _ in bags]), return_inverse=True)
+    held = np.zeros(elements.max() + 1, np.int64)
+    elements = np.split(elements, np.cumsum(sizes)[:-1])
+    links = []
+    for x, other in near:
+        other = other[group[other] != group[x]]
         if not len(other):
             continue
-        held[elements[x]] = bags[x][1]
-        counts = np.minimum(np.concatenate([bags[o][1] for o in other]),
-                            held[np.concatenate([elements[o] for o in other])])
-        shared = np.add.reduceat(counts, starts_of(sizes[other]))
-        held[elements[x]] = 0
+        mine, theirs = place[x], place[other]
+        held[elements[mine]] = bags[mine][1]
+        counts = np.minimum(np.concatenate([bags[o][1] for o in theirs]),
+                            held[np.concatenate([elements[o] for o in theirs])])
+        shared = np.add.reduceat(counts, starts_of(sizes[theirs]))
+        held[elements[mine]] = 0
         for o in other[shared / (total[x] + total[other] - shared) >= similar]:
             if group[o] != group[x]:
-                links.append((rows["id"][x], rows["id"][o]))
+                links.append((rows["grp"][x], rows["grp"][o]))
                 group[group == group[o]] = group[x]
     return links
 
 
 def compare_blocks(members: DataFrame, texts: DataFrame, similar: float, registers: int) -> DataFrame:
-    """(a, b) links that join groups of the buckets in ``members``.
+    """(a, b) links between groups that met in the buckets of ``members``.
 
     A bucket is dealt into blocks; a task gets each pair of blocks, so a large
     bucket is spread over many tasks of bounded size.
@@ -246,15 +258,17 @@ def compare_blocks(members: DataFrame, texts: DataFrame, similar: float, registe
     blocks = stage(members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")),
                    "blocks")
     wanted = stage(members.select("id").distinct(), "wanted")
-    held = stage(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text"), "wanted_texts")
+    held = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text")
     dealt = (members.join(blocks, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other"))
              .join(held, "id")
              .select("bucket", "x", "y", "id", "text", "grp", "part", "band", "mark.total", "mark.bits", "bands"))
 
+    words = WordIds()  # each task gets a copy, which it keeps for all its blocks
+
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(joining_links(rows, similar, registers, WordIds()), columns=["a", "b"])
+        return pd.DataFrame(joining_links(rows, similar, registers, words), columns=["a", "b"])
 
     found = members.select(F.col("id").alias("a"), F.col("id").alias("b"))
     return dealt.groupBy("bucket", "x", "y").applyInPandas(run, found.schema)
@@ -279,7 +293,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     entries = single.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = stage(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     met = stage(entries.join(shared, "bucket"), "collisions")
-    reach = stage(met.groupBy("id").agg(F.sum("n").alias("reach")), "reach")
+    reach = met.groupBy("id").agg(F.sum("n").alias("reach"))
     met = stage(met.drop("n").join(reach.join(single, "id"), "id"), "members")
     lead = stage(met.groupBy("bucket").agg(F.max(F.struct("reach", "id", "mark")).alias("lead")), "leaders")
     pairs = (met.join(lead, "bucket").filter(F.col("id") != F.col("lead.id"))
@@ -287,15 +301,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
              .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
     links = stage(compare(stage(pairs, "pairs"), given, similar), "near_links")
     groups = stage(least_member(links), "near_groups")
-    met = stage(met.join(groups, "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
-                .select("bucket", "band", "id", "grp", "mark", "bands"), "grouped_members")
-    several = stage(met.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"))
+    grouped = groups.withColumnRenamed("component_id", "grp")
+    named = met.select("bucket", "id").join(grouped, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+    several = stage(named.groupBy("bucket").agg(F.min("grp").alias("x"), F.max("grp").alias("y"))
                     .filter("x != y").select("bucket"), "mixed_buckets")
-    joining = stage(compare_blocks(stage(met.join(several, "bucket"), "mixed_members"), given, similar, registers),
-                    "joining_links")
-    groups = stage(least_member(links.union(joining)), "near_groups")
-    own = stage(own.join(groups.withColumnRenamed("id", "first"), "first", "left")
-                .select("id", F.coalesce("component_id", "first").alias("first")).distinct(), "groups")
+    mixed_members = stage(met.join(several, "bucket").join(grouped, "id", "left")
+                          .select("bucket", "band", "id", F.coalesce("grp", "id").alias("grp"), "mark", "bands"),
+                          "mixed_members")
+    joining = stage(compare_blocks(mixed_members, given, similar, registers), "joining_links")
+    wider = least_member(joining).select(F.col("id").alias("grp"), F.col("component_id").alias("wider"))
+    own = stage(own.join(grouped.withColumnRenamed("id", "first"), "first", "left")
+                .withColumn("grp", F.coalesce("grp", "first")).join(wider, "grp", "left")
+                .select("id", F.coalesce("wider", "grp").alias("first")).distinct(), "groups")
     return (docs.select(key).join(own.select(F.col("id").alias(key), "first"), key, "left")
             .select(key, F.coalesce("first", key).alias("group_id")))
 

@@ -4,10 +4,13 @@ The vectors of a label are dealt into shards. Each shard gets a hierarchical
 navigable small-world graph: every vector lies in the lowest layer, ever fewer
 in the layers above, and in each layer it is linked to near vectors in
 different directions. A search enters at the top and keeps a beam of the best
-vectors found; a beam that holds nothing but links is widened. Every vector is
-searched in every shard of its label. A sample of searches is compared with
-brute force, and all beams are widened until enough is found. Cosines are then
-computed in double precision, and linked vectors are joined into components.
+vectors found; a beam that holds nothing but links is widened. Each graph is
+tried on slightly changed copies of its own vectors, and its beams are widened
+until the copies lead back to their originals, so links are found as well where
+they are rare. Every vector is then searched in every shard of its label. A
+sample of searches is compared with brute force, and beams are widened again if
+too little is found. Cosines are then computed in double precision, and linked
+vectors are joined into components.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ LINKS = 12
 BEAM = 32
 RECALL = 0.99
 BATCH = 256
+SLACK = 1e-5  # beams work in single precision
 
 
 def spread_links(vectors: np.ndarray, ids: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
@@ -170,39 +174,85 @@ def link_back(layer: np.ndarray, table: np.ndarray, new: np.ndarray, picked: np.
                                     np.take_along_axis(near, order, axis=1), most)
 
 
+def all_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) index pairs of a cosine of ``least`` or more, by looking at every vector."""
+    found = [np.nonzero(queries[i:i + BATCH] @ vectors.T >= least) for i in range(0, len(queries), BATCH)]
+    return (np.concatenate([a + i * BATCH for i, (a, _) in enumerate(found)]),
+            np.concatenate([b for _, b in found]))
+
+
+def beam_pairs(graph: LayeredGraph, queries: np.ndarray, similar: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) index pairs of a cosine of about ``similar`` or more that beams of ``width`` find.
+
+    Beams double while all they hold is linked. Where a beam would take in the
+    whole graph, every vector is looked at instead.
+    """
+    n, least = len(graph.vectors), similar - SLACK
+    a, b = [], []
+    for first in range(0, len(queries), BATCH):
+        left, beam = np.arange(first, min(first + BATCH, len(queries))), width
+        while len(left) and beam < n:
+            many = max(8, BATCH * BEAM // beam)
+            again = []
+            for part in (left[i:i + many] for i in range(0, len(left), many)):
+                ids, near = graph.search(queries[part], beam)
+                linked = (near >= least) & (ids >= 0)
+                full = linked.sum(axis=1) >= beam
+                row, column = np.nonzero(linked & ~full[:, None])
+                a.append(part[row])
+                b.append(ids[row, column])
+                again.append(part[full])
+            left, beam = np.concatenate(again), beam * 2
+        if len(left):
+            row, column = all_pairs(graph.vectors, queries[left], least)
+            a.append(left[row])
+            b.append(column)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def evenly_spaced(n: int) -> np.ndarray:
+    return np.unique(np.linspace(0, n - 1, min(256, n)).astype(int))
+
+
+def tried_beam(graph: LayeredGraph, similar: float, recall: float = RECALL) -> int:
+    """Width from which beams lead slightly changed copies of the graph's vectors back to these.
+
+    The cosines of the copies with their originals are spread between ``similar``
+    and 1, so every copy has a link to find.
+    """
+    origin = evenly_spaced(len(graph.vectors))
+    own = graph.vectors[origin].astype(np.float64)
+    aside = np.random.default_rng(len(graph.vectors)).normal(size=own.shape)
+    aside -= np.einsum("nd,nd->n", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = (similar + (1 - similar) * (np.arange(len(origin)) + 0.5) / len(origin))[:, None]
+    copies = (near * own + np.sqrt(1 - near**2) * aside).astype(np.float32)
+    width = BEAM
+    while width < len(graph.vectors):
+        a, b = beam_pairs(graph, copies, similar, width)
+        if (b == origin[a]).sum() >= recall * len(origin):
+            break
+        width *= 2
+    return width
+
+
 def near_pairs(graph: LayeredGraph, queries: np.ndarray, similar: float, width: int = BEAM,
                recall: float = RECALL) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) index pairs of a cosine of ``similar`` or more.
 
-    Beams double while all they hold is linked. Up to 256 evenly spaced queries
-    are also answered by brute force; below ``recall`` all is searched again with
-    beams twice as wide.
+    ``width`` is the beam to start from, see :func:`tried_beam`. Up to 256 evenly
+    spaced queries are also answered by brute force; below ``recall`` all is
+    searched again with beams twice as wide.
     """
-    n, slack = len(graph.vectors), 1e-5  # beams work in single precision
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(256, len(queries))).astype(int))
-    truth = queries[sample] @ graph.vectors.T >= similar + slack
+    sample = evenly_spaced(len(queries))
+    truth = queries[sample] @ graph.vectors.T >= similar + SLACK
     while True:
-        a, b = [], []
-        for first in range(0, len(queries), BATCH):
-            left, beam = np.arange(first, min(first + BATCH, len(queries))), width
-            while len(left):
-                many = max(8, BATCH * BEAM // beam)
-                again = []
-                for part in (left[i:i + many] for i in range(0, len(left), many)):
-                    ids, near = graph.search(queries[part], beam)
-                    linked = (near >= similar - slack) & (ids >= 0)
-                    full = linked.sum(axis=1) >= min(beam, n) if beam < n else np.zeros(len(part), bool)
-                    row, column = np.nonzero(linked & ~full[:, None])
-                    a.append(part[row])
-                    b.append(ids[row, column])
-                    again.append(part[full])
-                left, beam = np.concatenate(again), beam * 2
-        a, b = np.concatenate(a), np.concatenate(b)
+        a, b = beam_pairs(graph, queries, similar, width)
         found = np.zeros(truth.shape, bool)
         at = np.searchsorted(sample, a)
         hit = sample[np.minimum(at, len(sample) - 1)] == a
         found[at[hit], b[hit]] = True
-        if width >= n or (found & truth).sum() >= recall * truth.sum():
+        if width >= len(graph.vectors) or (found & truth).sum() >= recall * truth.sum():
             return a, b
         width *= 2
 
@@ -225,8 +275,8 @@ def unit_rows(blob: bytes, dims: int) -> np.ndarray:
     return np.frombuffer(blob, np.float64).reshape(-1, dims)
 
 
-def index_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row with a shard's ids, weights, unit vectors and graph."""
+def index_shard(rows: pd.DataFrame, similar: float) -> pd.DataFrame:
+    """One row with a shard's ids, weights, unit vectors, graph and the beam that it needs."""
     rows = rows.sort_values("order")
     vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -237,15 +287,22 @@ def index_shard(rows: pd.DataFrame) -> pd.DataFrame:
         "label": first["label"], "dims": first["dims"], "shard": first["shard"],
         "ids": rows["id"].to_numpy(np.int64).tobytes(), "weights": rows["n"].to_numpy(np.int64).tobytes(),
         "vectors": vectors.tobytes(), "links": [x.tobytes() for x in graph.layers],
-        "sizes": [len(x) for x in graph.layers]}])
+        "sizes": [len(x) for x in graph.layers], "beam": tried_beam(graph, similar)}])
 
 
 INDEX = ("label int, dims int, shard int, ids binary, weights binary, vectors binary, "
-         "links array<binary>, sizes array<int>")
+         "links array<binary>, sizes array<int>, beam int")
+
+
+def search_shard(shard: pd.Series, queries: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vector) index pairs that a shard's graph finds for the unit vectors ``queries``."""
+    graph = LayeredGraph(unit_rows(shard["vectors"], int(shard["dims"])).astype(np.float32),
+                         [np.frombuffer(z, np.int32).reshape(n, -1) for z, n in zip(shard["links"], shard["sizes"])])
+    return near_pairs(graph, queries.astype(np.float32), similar, int(shard["beam"]))
 
 
 def link_shards(pair: pd.DataFrame, similar: float) -> pd.DataFrame:
-    """Search one shard's vectors in another's graph (or its own); see :func:`near_embeddings`.
+    """Search two shards' vectors in each other's graph, or one's in its own; see :func:`near_embeddings`.
 
     Returns for each linked vector how many vectors of the other shard it links
     to, copies counted, and the least id of its component among the found links.
@@ -254,11 +311,13 @@ def link_shards(pair: pd.DataFrame, similar: float) -> pd.DataFrame:
     x, y = pair.iloc[0], pair.iloc[-1]
     dims, own = int(x["dims"]), len(pair) == 1
     mine, theirs = unit_rows(x["vectors"], dims), unit_rows(y["vectors"], dims)
-    graph = LayeredGraph(theirs.astype(np.float32),
-                         [np.frombuffer(z, np.int32).reshape(n, -1) for z, n in zip(y["links"], y["sizes"])])
-    a, b = near_pairs(graph, mine.astype(np.float32), similar)
-    if own:  # either of the two may have found the other
+    a, b = search_shard(y, mine, similar)
+    # Either of two vectors may have found the other.
+    if own:
         a, b = np.minimum(a, b), np.maximum(a, b)
+    else:
+        back, there = search_shard(x, theirs, similar)
+        a, b = np.concatenate((a, there)), np.concatenate((b, back))
     pairs = np.unique(a.astype(np.int64) * len(theirs) + b)
     a, b = pairs // len(theirs), pairs % len(theirs)
     true = np.concatenate([np.einsum("nd,nd->n", mine[a[i:i + 50_000]], theirs[b[i:i + 50_000]]) >= similar
@@ -304,7 +363,8 @@ def near_embeddings(vectors: DataFrame, similar: float = SIMILAR, shard_rows: in
     index = stage(single.join(sizes, ["label", "dims"])
                   .select("label", "dims", shard.alias("shard"), "id", "n", "embedding",
                           F.xxhash64("id", F.lit(5)).alias("order"))
-                  .groupBy("label", "dims", "shard").applyInPandas(index_shard, INDEX), "vector_graphs")
+                  .groupBy("label", "dims", "shard").applyInPandas(lambda rows: index_shard(rows, similar), INDEX),
+                  "vector_graphs")
     # Every shard meets each shard of its label once: the pair (x, y) is a group of one or two rows.
     other = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     met = (index.join(sizes, ["label", "dims"]).withColumn("other", other)

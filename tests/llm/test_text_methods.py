@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from apirisk.llm import decontamination, embedding_duplicates, language, near_duplicates, quality, sharding, url_filter
@@ -116,6 +117,33 @@ def test_graph_finds_the_pairs_that_brute_force_finds():
     assert len(found & true) >= 0.97 * len(true) and len(true) > 10_000
 
 
+def test_rare_links_between_shards_are_found_from_either_side():
+    rng = np.random.default_rng(9)
+    one, two = rng.normal(size=(2, 600, 16))
+    two[500] = one[300] + rng.normal(scale=0.02, size=16)
+    shards = pd.concat([embedding_duplicates.index_shard(pd.DataFrame({
+        "id": np.arange(600) + 600 * k, "n": 1, "order": np.arange(600), "embedding": list(v), "label": 1, "dims": 16,
+        "shard": k}), 0.98) for k, v in enumerate((one, two))], ignore_index=True)
+    lowest = np.frombuffer(shards["links"][1][0], np.int32)
+    shards.at[1, "links"] = [np.where(lowest == 500, -1, lowest).astype(np.int32).tobytes(), *shards["links"][1][1:]]
+    out = embedding_duplicates.link_shards(shards, 0.98)  # no link of the second graph leads to the copy
+    assert {(300, 1, 300), (1100, 1, 300)} <= set(out.itertuples(index=False, name=None))
+
+
+def test_beams_are_wide_enough_for_rare_links():
+    rng = np.random.default_rng(10)
+    vectors = rng.normal(size=(3000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = embedding_duplicates.build_graph(vectors, links=2, beam=4)  # few links make it hard to search
+    copied = np.setdiff1d(np.arange(7, 3000, 10), np.linspace(0, 2999, 256).astype(int))
+    copies = vectors[copied] + rng.normal(scale=0.02, size=(len(copied), 32)).astype(np.float32)
+    queries = -vectors  # all others have no link
+    queries[copied] = copies / np.linalg.norm(copies, axis=1, keepdims=True)
+    width = embedding_duplicates.tried_beam(graph, 0.98)
+    a, b = embedding_duplicates.near_pairs(graph, queries, 0.98, width)
+    assert width > embedding_duplicates.BEAM and (a == b).sum() >= 0.97 * len(copied)
+
+
 def test_posteriors_follow_the_accurate_labellers():
     rng = np.random.default_rng(8)
     truth = rng.random(5000) < 0.8

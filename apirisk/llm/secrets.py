@@ -4,8 +4,9 @@ Three patterns give the spans that are always reported: assignments to names
 such as ``password``, cloud access keys and long hexadecimal strings. Other
 long strings that mix digits with both cases are only candidates. Every
 candidate's hash is counted over the whole corpus by distinct repositories and
-owners: one that several owners hold is a copied example, one that a single
-owner holds looks live and is reported as well.
+owners. One that is spread widely is a copied example: over many repositories of
+several owners, or over very many of a few. Any other looks live and is reported
+as well, also when a second owner holds a copy.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 SHORTEST_VALUE = 6
+#: An example is held by more than ``FEW_OWNERS`` owners in more than ``FEW_REPOS``
+#: repositories, or in more than ``MANY_REPOS`` whoever owns them.
+FEW_OWNERS, FEW_REPOS, MANY_REPOS = 3, 10, 100
 SPAN = "array<struct<start:long,kind:int,end:long,hash:long>>"
 
 
@@ -73,14 +77,17 @@ def ownership(found: DataFrame) -> DataFrame:
     return held.groupBy("hash").agg(F.count(F.lit(1)).alias("n_owners"), F.sum("repos").alias("n_repos"))
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", repo: str = "doc_id",
-                 most_owners: int = 1) -> DataFrame:
+def widely_copied(n_owners: Column, n_repos: Column) -> Column:
+    """Whether a candidate held by so many owners and repositories is an example."""
+    return n_repos > F.when(n_owners > FEW_OWNERS, FEW_REPOS).otherwise(MANY_REPOS)
+
+
+def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", repo: str = "doc_id") -> DataFrame:
     """(key, base, live, n_copied) of every row: its spans and what ownership says of them.
 
     ``base`` are the spans of the three fixed patterns. ``live`` are further
-    candidates outside those that at most ``most_owners`` owners hold.
-    ``n_copied`` counts the row's candidates, base ones included, that more
-    owners hold. Null text has no span; repeated rows stay; a null owner is an
+    candidates outside those that are not widely copied. ``n_copied`` counts the
+    row's candidates, base ones included, that are. Null text has no span; repeated rows stay; a null owner is an
     owner of its own.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -92,7 +99,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", owner: str = "source", re
     found = stage(found.withColumn("more", apart), "secret_spans")
     each = found.select("row", "owner", "repo", F.explode(F.concat("base", "more")).alias("span"))
     freq = stage(ownership(each.select(F.col("span.hash").alias("hash"), "owner", "repo")), "secret_owners")
-    copied = F.col("n_owners") > most_owners
+    copied = widely_copied(F.col("n_owners"), F.col("n_repos"))
     judged = (each.select("row", "span", F.col("span.hash").alias("hash")).join(freq, "hash").groupBy("row")
               .agg(F.collect_list(F.when(~copied & (F.col("span.kind") == 3), F.col("span"))).alias("live"),
                    F.count_if(copied).alias("n_copied")))

@@ -83,8 +83,8 @@ def test_mix_meets_targets_and_caps(spark):
 def test_secret_spans_equal_a_plain_scan(spark):
     key, digest, opaque = "AKIA" + "Z9" * 9, "0123456789abcdef" * 2, "Zx81" + "qW3e" * 5
     texts = [None, "", f"é🙂 Password: 'hunter22' {key} {digest}", "token: token: abcdefgh", f"api_key={key}",
-             f"see {opaque}", f"copied {digest}", f"AKIA123 {digest[:20]}"]
-    docs = table(spark, texts, {2: "a", 6: "b"})
+             f"see {opaque}", f"copied {digest}", f"AKIA123 {digest[:20]}", *[f"copied {digest}"] * 12]
+    docs = table(spark, texts, {2: "a", 6: "b"} | {i: f"s{i % 4}" for i in range(8, 20)})
     found = {r.doc_id: r for r in secrets.find_secrets(docs).collect()}
     plain = {0: ("assign", re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 6),
              1: ("access", re.compile("AKIA[A-Z0-9]+"), 20), 2: ("hex", re.compile("[0-9a-f]+"), 24)}
@@ -96,6 +96,15 @@ def test_secret_spans_equal_a_plain_scan(spark):
     assert found[6].n_copied == 1 and found[5].n_copied == 0
 
 
+def test_only_widely_spread_candidates_are_copied(spark):
+    # All keys are made up for the test.
+    shared, pasted, example = ("Qx71" + part * 5 for part in ("bN4t", "kR8w", "zM2v"))
+    texts = [f"see {shared}"] * 2 + [f"see {pasted}"] * 150 + [f"see {example}"] * 20
+    sources = {0: "a", 1: "b"} | {i: "hot" for i in range(2, 152)} | {i: f"s{i % 5}" for i in range(152, 172)}
+    found = {r.doc_id: (len(r.live), r.n_copied) for r in secrets.find_secrets(table(spark, texts, sources)).collect()}
+    assert found == {i: (1, 0) if i < 2 else (0, 1) for i in range(172)}
+
+
 def test_url_rules_and_block_list(spark):
     urls = ["http://A.Example.NET/en/x?y", "https://b.net/q", "http://b.net", "ftp://x.org/fr/1#z", "http://x.org/de/1?a",
             None, "no url", "http://notnet/", "http://x.org/de/1"]

@@ -168,9 +168,13 @@ class Reader:
         n = sum(map(len, texts))
         return self.scores[np.fromiter((self.known[w] for words in texts for w in words), np.int64, n)]
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and its mean probability over the words of each text."""
-        names, shares = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """Language of each text, its mean probability over the words, and how sure the words' labels are.
+
+        The last is the mean probability of each word's own best language, which
+        is high for clear text in several languages too.
+        """
+        names, shares, sure = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         for part in text_slices(texts, 1_500_000):
             words = [WORDS.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts[part]]
             filled = [i for i, w in enumerate(words) if w]
@@ -179,10 +183,12 @@ class Reader:
             lengths = np.array([len(words[i]) for i in filled])
             _, each = forward_backward(self.word_scores([words[i] for i in filled]), lengths, self.field.transitions)
             mean = sum_runs(each, lengths) / lengths[:, None]
-            for i, best, row in zip(filled, mean.argmax(axis=1), mean):
+            clear = sum_runs(each.max(axis=1), lengths) / lengths
+            for i, best, row, certain in zip(filled, mean.argmax(axis=1), mean, clear):
                 names[part.start + i] = self.field.languages[best]
                 shares[part.start + i] = float(min(1.0, max(0.0, row[best])))
-        return names, shares
+                sure[part.start + i] = float(min(1.0, certain))
+        return names, shares, sure
 
 
 def sample_passages(labelled: DataFrame, per_language: int = 1500, words: int = 40,
@@ -207,9 +213,11 @@ def sample_passages(labelled: DataFrame, per_language: int = 1500, words: int =
 
 
 def identify(docs: DataFrame, field: LanguageField, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys``, ``lang_pred`` and ``score`` of every row's whole text.
+    """``keys``, ``lang_pred``, ``score`` and ``sure`` of every row's whole text.
 
-    Null texts and texts without a letter get ``und`` and 0. Repeated rows stay.
+    ``score`` is the language's share of the text and ``sure`` how clear the words'
+    languages are. Null texts and texts without a letter get ``und`` and 0.
+    Repeated rows stay.
     """
     ready(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -219,13 +227,13 @@ def identify(docs: DataFrame, field: LanguageField, keys: list[str], text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(LanguageField(*shared.value))
         for batch in batches:
-            names, shares = reader.predict(batch.column(n).to_pylist())
+            names, shares, sure = reader.predict(batch.column(n).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:n], pa.array(names, pa.string()), pa.array(shares, pa.float64())],
-                names=[*keys, "lang_pred", "score"])
+                [*batch.columns[:n], pa.array(names, pa.string()), pa.array(shares, pa.float64()),
+                 pa.array(sure, pa.float64())], names=[*keys, "lang_pred", "score", "sure"])
 
     given = docs.select(*keys, F.col(text).alias("_text"))
-    return given.mapInArrow(run, with_fields(given.select(*keys), "lang_pred string, score double"))
+    return given.mapInArrow(run, with_fields(given.select(*keys), "lang_pred string, score double, sure double"))
 
 
 def held_out(key: str = "doc_id"):
@@ -237,12 +245,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the two thirds not held out."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out())
     field = learn(sample_passages(docs.filter(~F.col("held_out"))))
-    return identify(docs, field, ["doc_id", "held_out"])
+    return identify(docs, field, ["doc_id", "held_out"]).drop("sure")
 
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents whose language is clear: not ``und`` and a score of ``least`` or more."""
+    """The documents whose words are clear in their language, be it one or several.
+
+    Left out are ``und`` and texts whose words' best languages have a mean
+    probability below ``least``.
+    """
     field = learn(sample_passages(docs.filter(~held_out())))
     columns = docs.columns
     read = identify(docs.withColumn("_whole", F.col("text")), field, columns, "_whole")
-    return read.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*columns)
+    return read.filter((F.col("lang_pred") != UNKNOWN) & (F.col("sure") >= least)).select(*columns)

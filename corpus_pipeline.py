@@ -1,6 +1,6 @@
 """From raw documents to shards for training, in five stages.
 
-Documents whose language is unclear go, then near copies, then those that hold
+Documents whose words are in no clear language go, then near copies, then those that hold
 benchmark passages. What is left is mixed by source, so documents may repeat,
 and dealt into shards. Each stage reads what the one before it has written.
 """
@@ -14,7 +14,7 @@ from apirisk.plans.staging import stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that is clear from their words."""
+    """Documents whose words are clearly in one language or several."""
     return language.keep_identified(docs)
 
 

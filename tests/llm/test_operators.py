@@ -105,6 +105,17 @@ def test_only_widely_spread_candidates_are_copied(spark):
     assert found == {i: (1, 0) if i < 2 else (0, 1) for i in range(172)}
 
 
+def test_clear_text_in_several_languages_is_kept(spark):
+    said = {"en": "the cat sat on a mat with another hat", "de": "der hund lief durch einen wald und schlief",
+            "fr": "le chien mange une pomme dans notre jardin"}
+    rng = random.Random(3)
+    rows = [(" ".join(rng.choices(text.split(), k=12)), lang) for _ in range(60) for lang, text in said.items()]
+    mixes = [" ".join(said[lang] for lang in langs) for langs in (("en", "de"), ("fr", "en", "de"), ("de", "fr", "en"))]
+    rows += [(text, None) for text in [*mixes, "漢字 仮名 文章", "12 ...", None]]
+    docs = spark.createDataFrame([(i, t, lang, "s", 0) for i, (t, lang) in enumerate(rows)], DOCS)
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(183))
+
+
 def test_url_rules_and_block_list(spark):
     urls = ["http://A.Example.NET/en/x?y", "https://b.net/q", "http://b.net", "ftp://x.org/fr/1#z", "http://x.org/de/1?a",
             None, "no url", "http://notnet/", "http://x.org/de/1"]

@@ -190,6 +190,13 @@ def document_benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    held = stage(benchmark_matches(docs, items).select("doc_id").distinct(), "contaminated")
-    return docs.join(held, "doc_id", "left_anti")
+    """The documents that hold no benchmark item.
+
+    Documents and items go by a digest of their text, which alone decides, so ids
+    may be null or repeated.
+    """
+    digest = F.md5("text")
+    found = benchmark_matches(docs.select(digest.alias("_same"), "text"), items.select(digest.alias("_item"), "text"),
+                              "_same", "_item")
+    held = stage(found.select("_same").distinct(), "contaminated")
+    return docs.withColumn("_same", digest).join(held, "_same", "left_anti").drop("_same")

@@ -324,7 +324,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without those that nearly copy one of a smaller ``doc_id``."""
-    groups = near_duplicate_groups(docs)
-    gone = stage(groups.filter("doc_id != group_id").select("doc_id").distinct(), "dropped_copies")
-    return docs.join(gone, "doc_id", "left_anti")
+    """One row of each near-duplicate group: that of the least ``doc_id``, nulls last.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated.
+    """
+    # Written, so that every pass over the rows sees the same numbers.
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_rows")
+    members = stage(near_duplicate_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row"), "group_members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row")
+    several = stage(members.groupBy("group_id").agg(first.alias("first"), F.count(F.lit(1)).alias("n"))
+                    .filter("n > 1").select("group_id", "first"), "copied_groups")
+    gone = stage(members.join(several, "group_id").filter("_row != first").select("_row"), "dropped_copies")
+    return rows.join(gone, "_row", "left_anti").drop("_row")

@@ -116,6 +116,17 @@ def test_clear_text_in_several_languages_is_kept(spark):
     assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(183))
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_alone(spark):
+    a, b, c, item = (" ".join(prose(seed)) for seed in (21, 22, 23, 24))
+    rows = [(None, a), (None, a), (5, b), (5, b), (1, c), (7, c), (7, item), (None, item), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    read = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+    assert read(near_duplicates.drop_near_duplicates(docs)) == sorted(
+        [(None, a), (5, b), (1, c), (7, item), (None, None), (None, None)], key=str)
+    items = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert read(decontamination.drop_contaminated(docs, items)) == sorted([r for r in rows if r[1] != item], key=str)
+
+
 def test_url_rules_and_block_list(spark):
     urls = ["http://A.Example.NET/en/x?y", "https://b.net/q", "http://b.net", "ftp://x.org/fr/1#z", "http://x.org/de/1?a",
             None, "no url", "http://notnet/", "http://x.org/de/1"]

@@ -198,9 +198,10 @@ def score_quality(docs: DataFrame, key: str = "doc_id", sample: int = 6000, long
     """(key, quality, kept) of every row: probability of good text, and if it is ``least`` or more.
 
     The votes of all rows count. The scorer is fitted on about ``sample`` rows
-    chosen by a hash, half of them from the less frequent side, leaving out
-    texts of more than ``longest`` characters; it scores all whole texts. Null
-    and blank texts score 0. Repeated rows stay.
+    chosen by a hash, half of them from the less frequent side. Of a text of more
+    than ``longest`` characters it learns from a part of that length, at a place
+    chosen by a hash; it scores all whole texts. Null and blank texts score 0.
+    Repeated rows stay.
     """
     spark = docs.sparkSession
     ready(spark)
@@ -217,8 +218,10 @@ def score_quality(docs: DataFrame, key: str = "doc_id", sample: int = 6000, long
          for p, g in zip(patterns, good)], "votes array<int>, good double, share double")
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(11)), 11) * F.lit(2.0 ** -53)
     picked = voted.join(F.broadcast(table), "votes").filter(draw < F.col("share")).select("key", "good")
-    rows = (given.filter(F.length("text") <= longest).join(F.broadcast(picked.limit(2 * sample)), "key")
-            .select("text", "good").limit(2 * sample).collect())
+    spare = F.greatest(F.length("text") - longest, F.lit(0))
+    part = F.substring("text", F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1, F.lit(longest))
+    rows = (given.filter("text is not null").join(F.broadcast(picked.limit(2 * sample)), "key")
+            .select(part.alias("text"), "good").limit(2 * sample).collect())
     rows.sort(key=lambda r: zlib.crc32(r[0].encode()))
     weights = spark.sparkContext.broadcast(fit_scorer([(t, g) for t, g in rows]))  # half a megabyte
 

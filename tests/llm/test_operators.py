@@ -165,6 +165,15 @@ def test_quality_tells_prose_from_junk(spark):
     assert kept == set(range(60)) and len(out) == 74
 
 
+def test_quality_is_learned_from_long_texts_alone(spark):
+    rng = random.Random(2)
+    common = "the of and to in is that it for was".split()
+    clean = [" ".join(w if rng.random() < 0.6 else rng.choice(common) for w in prose(i, 6000)) for i in range(30)]
+    junk = [" ".join(w.upper() + "!!" for w in prose(100 + i, 6000)) for i in range(8)]
+    assert min(map(len, clean + junk)) > 20_000
+    assert {r.doc_id for r in quality.score_quality(table(spark, clean + junk)).collect() if r.kept} == set(range(30))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicate_groups(docs).count() == 0

@@ -26,7 +26,8 @@ from apirisk.llm.words import mixed
 UNKNOWN = "und"
 BUCKETS = 1 << 17
 WORDS = re.compile(r"[^\W\d_]+")
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+SLICE_CHARS = 400_000
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,8 +176,11 @@ class Reader:
         is high for clear text in several languages too.
         """
         names, shares, sure = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
-        for part in text_slices(texts, 1_500_000):
-            words = [WORDS.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in texts[part]]
+        # Texts of about the same length advance together, so small slices cost no further steps.
+        order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
+        for part in text_slices([texts[i] for i in order], SLICE_CHARS):
+            rows = order[part]
+            words = [WORDS.findall(t.lower()) if t and any(map(str.isalpha, t)) else [] for t in map(texts.__getitem__, rows)]
             filled = [i for i, w in enumerate(words) if w]
             if not filled or not self.field.languages:
                 continue
@@ -185,9 +189,9 @@ class Reader:
             mean = sum_runs(each, lengths) / lengths[:, None]
             clear = sum_runs(each.max(axis=1), lengths) / lengths
             for i, best, row, certain in zip(filled, mean.argmax(axis=1), mean, clear):
-                names[part.start + i] = self.field.languages[best]
-                shares[part.start + i] = float(min(1.0, max(0.0, row[best])))
-                sure[part.start + i] = float(min(1.0, certain))
+                names[rows[i]] = self.field.languages[best]
+                shares[rows[i]] = float(min(1.0, max(0.0, row[best])))
+                sure[rows[i]] = float(min(1.0, certain))
         return names, shares, sure
 
 
@@ -252,9 +256,18 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose words are clear in their language, be it one or several.
 
     Left out are ``und`` and texts whose words' best languages have a mean
-    probability below ``least``.
+    probability below ``least``. Rows pass through whole, whatever their other
+    columns are called.
     """
+    ready(docs.sparkSession)
     field = learn(sample_passages(docs.filter(~held_out())))
-    columns = docs.columns
-    read = identify(docs.withColumn("_whole", F.col("text")), field, columns, "_whole")
-    return read.filter((F.col("lang_pred") != UNKNOWN) & (F.col("sure") >= least)).select(*columns)
+    shared = docs.sparkSession.sparkContext.broadcast((field.languages, field.weights, field.transitions))
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(LanguageField(*shared.value))
+        for batch in batches:
+            names, _, sure = reader.predict(batch.column(at).to_pylist())
+            yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, sure)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -4,13 +4,16 @@ The vectors of a label are dealt into shards. Each shard gets a hierarchical
 navigable small-world graph: every vector lies in the lowest layer, ever fewer
 in the layers above, and in each layer it is linked to near vectors in
 different directions. A search enters at the top and keeps a beam of the best
-vectors found; a beam that holds nothing but links is widened. Each graph is
-tried on slightly changed copies of its own vectors, and its beams are widened
-until the copies lead back to their originals, so links are found as well where
-they are rare. Every vector is then searched in every shard of its label. A
-sample of searches is compared with brute force, and beams are widened again if
-too little is found. Cosines are then computed in double precision, and linked
-vectors are joined into components.
+vectors found. Each graph is tried on slightly changed copies of its own vectors,
+and its beams are widened until the copies lead back to their originals, so links
+are found as well where they are rare. Every vector is then searched in every
+shard of its label. A sample of searches is compared with brute force, and beams
+are widened again if too little is found. Cosines are then computed in double
+precision, and linked vectors are joined into components.
+
+A beam of nothing but close vectors has met a dense group, such as the copies of
+one picture. The links of such groups are counted by products of whole
+blocks of vectors, without listing the pairs.
 """
 
 from __future__ import annotations
@@ -174,40 +177,32 @@ def link_back(layer: np.ndarray, table: np.ndarray, new: np.ndarray, picked: np.
                                     np.take_along_axis(near, order, axis=1), most)
 
 
-def all_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) index pairs of a cosine of ``least`` or more, by looking at every vector."""
-    found = [np.nonzero(queries[i:i + BATCH] @ vectors.T >= least) for i in range(0, len(queries), BATCH)]
-    return (np.concatenate([a + i * BATCH for i, (a, _) in enumerate(found)]),
-            np.concatenate([b for _, b in found]))
+def twice_as_far(similar: float) -> float:
+    """A little less than the cosine of twice the angle that has the cosine ``similar``."""
+    return 2 * similar**2 - 1 - SLACK
 
 
-def beam_pairs(graph: LayeredGraph, queries: np.ndarray, similar: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_pairs(graph: LayeredGraph, queries: np.ndarray, similar: float,
+               width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, vector) index pairs of a cosine of about ``similar`` or more that beams of ``width`` find.
 
-    Beams double while all they hold is linked. Where a beam would take in the
-    whole graph, every vector is looked at instead.
+    A beam that lies wholly within twice the angle of ``similar`` has met a dense
+    group, of which it may have seen only a part. Its query is returned apart, without
+    pairs. So are all queries if a beam would take in the whole graph.
     """
-    n, least = len(graph.vectors), similar - SLACK
-    a, b = [], []
-    for first in range(0, len(queries), BATCH):
-        left, beam = np.arange(first, min(first + BATCH, len(queries))), width
-        while len(left) and beam < n:
-            many = max(8, BATCH * BEAM // beam)
-            again = []
-            for part in (left[i:i + many] for i in range(0, len(left), many)):
-                ids, near = graph.search(queries[part], beam)
-                linked = (near >= least) & (ids >= 0)
-                full = linked.sum(axis=1) >= beam
-                row, column = np.nonzero(linked & ~full[:, None])
-                a.append(part[row])
-                b.append(ids[row, column])
-                again.append(part[full])
-            left, beam = np.concatenate(again), beam * 2
-        if len(left):
-            row, column = all_pairs(graph.vectors, queries[left], least)
-            a.append(left[row])
-            b.append(column)
-    return np.concatenate(a), np.concatenate(b)
+    if width >= len(graph.vectors):
+        none = np.zeros(0, np.int64)
+        return none, none, np.arange(len(queries))
+    a, b, dense, many = [], [], [], max(8, BATCH * BEAM // width)
+    for first in range(0, len(queries), many):
+        ids, near = graph.search(queries[first:first + many], width)
+        linked = (near >= similar - SLACK) & (ids >= 0)
+        full = ((near >= twice_as_far(similar)) & (ids >= 0)).all(axis=1)
+        row, column = np.nonzero(linked & ~full[:, None])
+        a.append(first + row)
+        b.append(ids[row, column])
+        dense.append(first + np.flatnonzero(full))
+    return tuple(np.concatenate(x).astype(np.int64) for x in (a, b, dense))
 
 
 def evenly_spaced(n: int) -> np.ndarray:
@@ -229,34 +224,76 @@ def tried_beam(graph: LayeredGraph, similar: float, recall: float = RECALL) -> i
     copies = (near * own + np.sqrt(1 - near**2) * aside).astype(np.float32)
     width = BEAM
     while width < len(graph.vectors):
-        a, b = beam_pairs(graph, copies, similar, width)
-        if (b == origin[a]).sum() >= recall * len(origin):
+        a, b, dense = beam_pairs(graph, copies, similar, width)
+        if (b == origin[a]).sum() + len(dense) >= recall * len(origin):
             break
         width *= 2
     return width
 
 
 def near_pairs(graph: LayeredGraph, queries: np.ndarray, similar: float, width: int = BEAM,
-               recall: float = RECALL) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) index pairs of a cosine of ``similar`` or more.
+               recall: float = RECALL) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, vector) index pairs of a cosine of ``similar`` or more, and the queries in dense groups.
 
     ``width`` is the beam to start from, see :func:`tried_beam`. Up to 256 evenly
-    spaced queries are also answered by brute force; below ``recall`` all is
-    searched again with beams twice as wide.
+    spaced queries are also answered by brute force; below ``recall`` all but the
+    dense groups are searched again with beams twice as wide.
     """
     sample = evenly_spaced(len(queries))
     truth = queries[sample] @ graph.vectors.T >= similar + SLACK
+    left, dense = np.arange(len(queries)), np.zeros(0, np.int64)
     while True:
-        a, b = beam_pairs(graph, queries, similar, width)
-        found = np.zeros(truth.shape, bool)
-        at = np.searchsorted(sample, a)
-        hit = sample[np.minimum(at, len(sample) - 1)] == a
+        a, b, more = beam_pairs(graph, queries[left], similar, width)
+        a, dense = left[a], np.concatenate((dense, left[more]))
+        left = np.delete(left, more)
+        found = np.isin(sample, dense)[:, None] & truth
+        at = np.minimum(np.searchsorted(sample, a), len(sample) - 1)
+        hit = sample[at] == a
         found[at[hit], b[hit]] = True
-        if width >= len(graph.vectors) or (found & truth).sum() >= recall * truth.sum():
-            return a, b
+        if (found & truth).sum() >= recall * truth.sum():
+            return a, b, dense
         width *= 2
 
 
+class Links:
+    """Links among vectors, kept as a sum for each and as few pairs as hold the components together."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.counts = weights.astype(np.float64), np.zeros(len(weights), np.int64)
+        self.ends: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add_pairs(self, a: np.ndarray, b: np.ndarray) -> None:
+        for x, y in ((a, b), (b, a)):
+            self.counts += np.bincount(x, self.weights[y], len(self.counts)).astype(np.int64)
+        self.ends.append((a, b))
+
+    def add_dense(self, vectors: np.ndarray, dense: np.ndarray, others: np.ndarray, listed: np.ndarray,
+                  similar: float) -> None:
+        """Count all links of the ``dense`` vectors to ``others``, and theirs back unless ``listed``.
+
+        The first vector left leads those it links to. Whatever these link to lies
+        within twice the angle of the leader, so products of blocks of such vectors
+        find every link; the pairs are summed at once and never listed.
+        """
+        wide = twice_as_far(similar)
+        while len(dense):
+            lead = vectors[dense] @ vectors[dense[0]] >= similar
+            lead[0] = True
+            group, dense = dense[lead], dense[~lead]
+            around = others[vectors[others] @ vectors[group[0]] >= wide]
+            back = ~listed[around]
+            for first in range(0, len(group) if len(around) else 0, BATCH):
+                rows = group[first:first + BATCH]
+                linked = (vectors[rows] @ vectors[around].T >= similar) & (rows[:, None] != around)
+                table = linked.astype(np.float64)  # whole numbers stay exact, and products are fast
+                self.counts[rows] += (table @ self.weights[around]).astype(np.int64)
+                self.counts[around[back]] += (self.weights[rows] @ table[:, back]).astype(np.int64)
+                some = linked.any(axis=0)
+                self.ends.append((rows[linked[:, some].argmax(axis=0)], around[some]))
+                one = linked.any(axis=1)
+                self.ends.append((rows[one], around[linked[one].argmax(axis=1)]))
+
+
 def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Least node of each node's component."""
     label = np.arange(n)
@@ -272,21 +309,22 @@ def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def unit_rows(blob: bytes, dims: int) -> np.ndarray:
-    return np.frombuffer(blob, np.float64).reshape(-1, dims)
+    """Stored single-precision vectors, scaled to length 1 in double precision."""
+    vectors = np.frombuffer(blob, np.float32).reshape(-1, dims).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def index_shard(rows: pd.DataFrame, similar: float) -> pd.DataFrame:
-    """One row with a shard's ids, weights, unit vectors, graph and the beam that it needs."""
+    """One row with a shard's ids, weights, vectors, graph and the beam that it needs."""
     rows = rows.sort_values("order")
-    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    graph = build_graph(vectors.astype(np.float32))
+    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float32).tobytes()
     first = rows.iloc[0]
+    graph = build_graph(unit_rows(vectors, int(first["dims"])).astype(np.float32))
     return pd.DataFrame([{
         "label": first["label"], "dims": first["dims"], "shard": first["shard"],
         "ids": rows["id"].to_numpy(np.int64).tobytes(), "weights": rows["n"].to_numpy(np.int64).tobytes(),
-        "vectors": vectors.tobytes(), "links": [x.tobytes() for x in graph.layers],
+        "vectors": vectors, "links": [x.tobytes() for x in graph.layers],
         "sizes": [len(x) for x in graph.layers], "beam": tried_beam(graph, similar)}])
 
 
@@ -294,10 +332,11 @@ INDEX = ("label int, dims int, shard int, ids binary, weights binary, vectors bi
          "links array<binary>, sizes array<int>, beam int")
 
 
-def search_shard(shard: pd.Series, queries: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) index pairs that a shard's graph finds for the unit vectors ``queries``."""
-    graph = LayeredGraph(unit_rows(shard["vectors"], int(shard["dims"])).astype(np.float32),
-                         [np.frombuffer(z, np.int32).reshape(n, -1) for z, n in zip(shard["links"], shard["sizes"])])
+def search_shard(shard: pd.Series, vectors: np.ndarray, queries: np.ndarray,
+                 similar: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`near_pairs` finds in the graph of a shard with these unit vectors."""
+    graph = LayeredGraph(vectors.astype(np.float32), [np.frombuffer(z, np.int32).reshape(n, -1)
+                                                      for z, n in zip(shard["links"], shard["sizes"])])
     return near_pairs(graph, queries.astype(np.float32), similar, int(shard["beam"]))
 
 
@@ -305,37 +344,37 @@ def link_shards(pair: pd.DataFrame, similar: float) -> pd.DataFrame:
     """Search two shards' vectors in each other's graph, or one's in its own; see :func:`near_embeddings`.
 
     Returns for each linked vector how many vectors of the other shard it links
-    to, copies counted, and the least id of its component among the found links.
+    to, copies counted, and an id that stands for its component among the found links.
     """
     pair = pair.sort_values("shard")
     x, y = pair.iloc[0], pair.iloc[-1]
     dims, own = int(x["dims"]), len(pair) == 1
-    mine, theirs = unit_rows(x["vectors"], dims), unit_rows(y["vectors"], dims)
-    a, b = search_shard(y, mine, similar)
-    # Either of two vectors may have found the other.
-    if own:
-        a, b = np.minimum(a, b), np.maximum(a, b)
-    else:
-        back, there = search_shard(x, theirs, similar)
-        a, b = np.concatenate((a, there)), np.concatenate((b, back))
-    pairs = np.unique(a.astype(np.int64) * len(theirs) + b)
-    a, b = pairs // len(theirs), pairs % len(theirs)
-    true = np.concatenate([np.einsum("nd,nd->n", mine[a[i:i + 50_000]], theirs[b[i:i + 50_000]]) >= similar
-                           for i in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
-    if own:
-        true &= a != b
-    a, b = a[true], b[true]
-    ids = np.frombuffer(x["ids"], np.int64)
-    weights = np.frombuffer(x["weights"], np.int64)
+    mine = unit_rows(x["vectors"], dims)
+    theirs = mine if own else unit_rows(y["vectors"], dims)
+    a, b, dense = search_shard(y, theirs, mine, similar)
+    joint = lambda name: np.concatenate([np.frombuffer(s[name], np.int64) for s in ((x,) if own else (x, y))])
+    ids, links, vectors = joint("ids"), Links(joint("weights")), mine
+    listed = np.zeros(len(ids), bool)  # those in dense groups, whose links are all counted apart
+    listed[dense] = True
     if not own:
-        b = b + len(ids)
-        ids = np.concatenate((ids, np.frombuffer(y["ids"], np.int64)))
-        weights = np.concatenate((weights, np.frombuffer(y["weights"], np.int64)))
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, a, weights[b])
-    np.add.at(links, b, weights[a])
-    some = np.flatnonzero(links)
-    return pd.DataFrame({"id": ids[some], "n": links[some], "root": ids[joined(len(ids), a, b)[some]]})
+        back, there, more = search_shard(x, mine, theirs, similar)
+        # Either of two vectors may have found the other.
+        a, b = np.concatenate((a, there)), np.concatenate((b, back)) + len(mine)
+        listed[more + len(mine)] = True
+        vectors = np.concatenate((mine, theirs))
+    sparse = ~listed[a] & ~listed[b] & (a != b)
+    a, b = np.minimum(a, b)[sparse], np.maximum(a, b)[sparse]
+    pairs = np.unique(a * len(ids) + b)
+    a, b = pairs // len(ids), pairs % len(ids)
+    true = np.concatenate([np.einsum("nd,nd->n", vectors[a[i:i + 50_000]], vectors[b[i:i + 50_000]]) >= similar
+                           for i in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
+    links.add_pairs(a[true], b[true])
+    whole, half = np.arange(len(ids)), len(mine)
+    for queries, others in ((whole, whole),) if own else ((whole[:half], whole[half:]), (whole[half:], whole[:half])):
+        links.add_dense(vectors, queries[listed[queries]], others, listed, similar)
+    some = np.flatnonzero(links.counts)
+    root = joined(len(ids), *map(np.concatenate, zip(*links.ends)))
+    return pd.DataFrame({"id": ids[some], "n": links.counts[some], "root": ids[root[some]]})
 
 
 def near_embeddings(vectors: DataFrame, similar: float = SIMILAR, shard_rows: int = SHARD_ROWS) -> DataFrame:

@@ -111,10 +111,35 @@ def test_graph_finds_the_pairs_that_brute_force_finds():
                               centres[:1] + rng.normal(scale=0.02, size=(120, 16))))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors = rng.permutation(vectors).astype(np.float32)
-    a, b = embedding_duplicates.near_pairs(embedding_duplicates.build_graph(vectors), vectors, 0.98)
+    a, b, dense = embedding_duplicates.near_pairs(embedding_duplicates.build_graph(vectors), vectors, 0.98)
     found = {(x, y) for x, y in zip(a.tolist(), b.tolist()) if x != y}
     true = {(x, y) for x, y in zip(*map(np.ndarray.tolist, np.nonzero(vectors @ vectors.T >= 0.98))) if x != y}
-    assert len(found & true) >= 0.97 * len(true) and len(true) > 10_000
+    sparse = {(x, y) for x, y in true if x not in set(dense.tolist())}
+    assert len(found & sparse) >= 0.97 * len(sparse) and len(true) > 10_000
+    assert 100 < len(dense) < 200
+
+
+def test_links_of_dense_groups_equal_brute_force():
+    """Groups of many near copies, within a shard and over two, with copies counted."""
+    rng = np.random.default_rng(3)
+    vectors, at = rng.normal(size=(1500, 24)), 0
+    for n in (400, 60, 33, 5):
+        vectors[at:at + n] = vectors[at] + rng.normal(scale=0.15, size=(n, 24)) * rng.uniform(0.3, 1.5, size=(n, 1))
+        at += n
+    vectors, weights = rng.permutation(vectors).astype(np.float32), rng.integers(1, 4, 1500)
+    unit = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    for shard in (np.zeros(1500, int), np.arange(1500) % 3 // 2):
+        rows = pd.DataFrame({"id": range(1500), "n": weights, "order": rng.permutation(1500), "embedding": list(vectors),
+                             "label": 1, "dims": 24, "shard": shard})
+        graphs = pd.concat([embedding_duplicates.index_shard(part, 0.98) for _, part in rows.groupby("shard")])
+        out = embedding_duplicates.link_shards(graphs, 0.98)
+        met = linked & (shard[:, None] != shard) if len(graphs) > 1 else linked
+        counts = met @ weights
+        assert dict(zip(out["id"], out["n"])) == {i: n for i, n in enumerate(counts) if n}
+        label = embedding_duplicates.joined(1500, *np.nonzero(met))[out["id"]]
+        assert len(set(zip(label, out["root"]))) == len(set(label)) == out["root"].nunique()
 
 
 def test_rare_links_between_shards_are_found_from_either_side():
@@ -140,8 +165,9 @@ def test_beams_are_wide_enough_for_rare_links():
     queries = -vectors  # all others have no link
     queries[copied] = copies / np.linalg.norm(copies, axis=1, keepdims=True)
     width = embedding_duplicates.tried_beam(graph, 0.98)
-    a, b = embedding_duplicates.near_pairs(graph, queries, 0.98, width)
-    assert width > embedding_duplicates.BEAM and (a == b).sum() >= 0.97 * len(copied)
+    a, b, whole = embedding_duplicates.near_pairs(graph, queries, 0.98, width)
+    found = np.union1d(a[a == b], whole)  # the latter are compared with every vector
+    assert width > embedding_duplicates.BEAM and len(np.intersect1d(found, copied)) >= 0.97 * len(copied)
 
 
 def test_posteriors_follow_the_accurate_labellers():

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apirisk.operators import evaluation
+from apirisk.operators import evaluation, session_model
 from apirisk.operators.verdicts import current_session_labels, latest_verdicts_per_version
 from apirisk.plans import core
+from apirisk.plans.staging import stage
+from apirisk.session import table_location
 from apirisk.sources import tables
+from apirisk.sources.tables_store import write_table
 
 
 def detection_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,3 +27,24 @@ def detection_quality_by_model_version(spark: SparkSession, base_dir: str) -> Da
     labels = current_session_labels(tables.read_session_labels(spark, base_dir))
     per_version = latest_verdicts_per_version(tables.read_model_verdicts(spark, base_dir))
     return evaluation.detection_quality(log, labels, per_version, by_version=True)
+
+
+def detector_threshold_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every possible alert threshold of each detector version would catch and falsely flag."""
+    return evaluation.threshold_curve(core.clean_log(spark, base_dir), core.current_labels(spark, base_dir),
+                                      tables.read_model_verdicts(spark, base_dir))
+
+
+def learn_malicious_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of being malicious for every session of the log, learned from the reviewed ones.
+
+    The fitted models are saved as the table ``session_model``; that of fold -1 can
+    score the sessions of later logs.
+    """
+    truth = core.current_labels(spark, base_dir).select(F.col("session_id").alias("Session_ID"), "is_malicious")
+    behaviour = session_model.session_behaviour(core.clean_log(spark, base_dir))
+    sessions = stage(behaviour.join(truth, "Session_ID", "left"), "sessions")
+    models = write_table(spark.createDataFrame(session_model.fit(sessions), session_model.MODEL_SCHEMA),
+                         table_location(spark, base_dir, "session_model"))
+    return session_model.with_probability(sessions, models).select(
+        "Session_ID", "requests", "is_malicious", "malicious_probability")

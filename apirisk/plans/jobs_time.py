@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apirisk.functions.features import with_request_features
-from apirisk.operators import graph, sketches, temporal
+from apirisk.operators import graph, sketches, takeover, temporal
 from apirisk.plans import core
 from apirisk.plans.staging import stage
 
@@ -114,3 +114,8 @@ def linked_accounts_by_ip(spark, base_dir):
 def user_agent_profile(spark, base_dir):
     """Requests, users, addresses, failures and sensitive-path hits per User-Agent text."""
     return temporal.user_agent_profile(_log(spark, base_dir))
+
+
+def login_takeover_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that may have been taken over: successful logins after failed ones, and where these came from."""
+    return takeover.takeover_suspects(core.clean_log(spark, base_dir))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from apirisk.schemas import MODEL_INPUTS
+
 _SQL_DIR = Path(__file__).with_name("sql")
 _CHAIN = ["clean_log", "log_features", "current_verdicts", "risk_scores"]
 
@@ -432,6 +434,54 @@ SELECT model_version, count(*) FILTER (WHERE truth AND predicted) AS tp,
 FROM rows GROUP BY model_version
 """
 
+LOGIN_TAKEOVER_SUSPECTS_SQL = """
+WITH logins AS (
+  SELECT Seq, Username, "Timestamp" AS ts, Client_IP, HTTP_Status = 302 AS success FROM clean_log
+  WHERE "Timestamp" IS NOT NULL AND Username <> 'anonymous' AND Endpoint = '/login' AND HTTP_Method = 'POST'
+    AND HTTP_Status IN (200, 302, 401, 403)),
+won AS (
+  SELECT *, lag((ts, Seq)) OVER (PARTITION BY Username ORDER BY ts, Seq) AS before,
+    row_number() OVER (PARTITION BY Username, Client_IP ORDER BY ts, Seq) = 1 AS first_use
+  FROM logins WHERE success)
+SELECT w.Seq, w.Username, w.ts AS "Timestamp", w.Client_IP, count(*) AS failed_logins,
+  count(*) FILTER (WHERE f.Client_IP = w.Client_IP) AS failed_from_same_ip,
+  count(DISTINCT f.Client_IP) AS failed_ips, min(f.ts) AS first_failure,
+  CASE WHEN w.Client_IP IS NOT NULL THEN w.first_use END AS new_ip
+FROM won w JOIN logins f ON NOT f.success AND f.Username = w.Username AND (f.ts, f.Seq) < (w.ts, w.Seq)
+  AND (w.before IS NULL OR (f.ts, f.Seq) > w.before)
+GROUP BY w.Seq, w.Username, w.ts, w.Client_IP, w.first_use
+"""
+
+DETECTOR_THRESHOLD_CURVE_SQL = """
+WITH scores AS (
+  SELECT request_id, model_version, anomaly_score AS threshold FROM model_verdicts
+  WHERE anomaly_score IS NOT NULL AND NOT isnan(anomaly_score)
+  QUALIFY row_number() OVER (PARTITION BY request_id, model_version ORDER BY scored_at DESC, anomaly_score DESC) = 1),
+judged AS (
+  SELECT s.model_version, s.threshold, l.is_malicious AS truth
+  FROM clean_log c JOIN current_labels l ON c.Session_ID = l.session_id JOIN scores s ON c.Request_ID = s.request_id),
+curve AS (
+  SELECT t.model_version, t.threshold, count(*) FILTER (WHERE truth AND j.threshold >= t.threshold) AS tp,
+    count(*) FILTER (WHERE NOT truth AND j.threshold >= t.threshold) AS fp,
+    count(*) FILTER (WHERE truth AND j.threshold < t.threshold) AS fn,
+    count(*) FILTER (WHERE NOT truth AND j.threshold < t.threshold) AS tn
+  FROM (SELECT DISTINCT model_version, threshold FROM judged) t JOIN judged j ON t.model_version = j.model_version
+  GROUP BY ALL)
+SELECT *, CAST(tp AS DOUBLE) / NULLIF(tp + fp, 0) AS precision, CAST(tp AS DOUBLE) / NULLIF(tp + fn, 0) AS recall,
+  CAST(fp AS DOUBLE) / NULLIF(fp + tn, 0) AS false_positive_rate FROM curve
+"""
+
+EXPLAIN_ANOMALIES_SQL = """
+WITH inputs AS (
+  SELECT Seq, Request_ID, unnest(range(1, 13)) AS position, unnest(%s) AS feature, unnest([%s]) AS value FROM log_features),
+shares AS (
+  SELECT *, cume_dist() OVER (PARTITION BY position ORDER BY value) AS share_at_most,
+    cume_dist() OVER (PARTITION BY position ORDER BY value DESC) AS share_at_least FROM inputs)
+SELECT Seq, feature, value, share_at_most, share_at_least,
+  row_number() OVER (PARTITION BY Seq ORDER BY least(share_at_most, share_at_least), position) AS rank
+FROM shares s JOIN current_verdicts v ON s.Request_ID = v.request_id WHERE v.anomaly_label = -1
+""" % (MODEL_INPUTS, ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0)" for c in MODEL_INPUTS))
+
 CURRENT_SESSION_LABELS_SQL = "SELECT * FROM current_labels"
 DETECTION_QUALITY_SQL = """
 SELECT count(*) FILTER (WHERE truth AND predicted) AS tp,
@@ -473,6 +523,8 @@ _QUERIES = {
     "brute_force_login_sources": ("clean_log", BRUTE_FORCE_LOGIN_SOURCES_SQL),
     "pattern_change": ("clean_log", PATTERN_CHANGE_SQL),
     "heavy_hitter_clients": ("clean_log", HEAVY_HITTER_CLIENTS_SQL),
+    "login_takeover_suspects": ("clean_log", LOGIN_TAKEOVER_SUSPECTS_SQL),
+    "explain_anomalies": ("current_verdicts", EXPLAIN_ANOMALIES_SQL),
     "describe_features": ("log_features", DESCRIBE_FEATURES_SQL),
     "daily_risk_category_counts": ("risk_scores", DAILY_RISK_CATEGORY_COUNTS_SQL),
     "risk_rule_hits": ("risk_scores", RISK_RULE_HITS_SQL),
@@ -523,6 +575,7 @@ _OTHER = {
     "gateway_path_filter_audit": ([], GATEWAY_PATH_FILTER_AUDIT_SQL),
     "late_arrival_report": ([], LATE_ARRIVAL_REPORT_SQL),
     "upsert_access_log": (["clean_log", "gateway_log"], UPSERT_ACCESS_LOG_SQL),
+    "detector_threshold_curve": (["clean_log", "current_labels"], DETECTOR_THRESHOLD_CURVE_SQL),
     "detection_quality_by_model_version": (["clean_log", "current_labels"],
                                            DETECTION_QUALITY_BY_MODEL_VERSION_SQL),
 }

@@ -111,11 +111,12 @@ def test_detect_anomalies_laws_on_the_log(spark, sf_small):
 
 
 def test_rescore_with_saved_forest_repeats_the_fit_labels(spark, sf_small):
-    from apirisk.plans import jobs_model
+    from apirisk.plans import core, jobs_model
     fitted = {r.Seq: (r.Anomaly_Score, r.Anomaly_Label)
               for r in jobs_model.detect_anomalies(spark, sf_small).collect()}
     rescored = {r.Seq: (r.Anomaly_Score, r.Anomaly_Label)
-                for r in jobs_model.rescore_with_saved_forest(spark, sf_small).collect()}
+                for r in jobs_model.rescore_with_saved_forest(
+                    spark, sf_small, log=core.staged_clean_log(spark, sf_small)).collect()}
     assert rescored.keys() == fitted.keys()
     for seq, (score, lab) in fitted.items():
         assert math.isclose(rescored[seq][0], score, rel_tol=1e-12) and rescored[seq][1] == lab

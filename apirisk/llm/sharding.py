@@ -84,6 +84,9 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 
 
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """The documents with the ``shard`` that each belongs to; repeated rows share one."""
+    """The documents with the ``shard`` that each belongs to; repeated rows share one.
+
+    A column that is already called ``shard`` is replaced.
+    """
     ready(docs.sparkSession)
     return docs.withColumn("shard", shard_of(F.col("doc_id"), shards))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import ctypes
+import gc
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,6 +39,31 @@ def text_slices(texts: Sequence[str | None], max_chars: int = SLICE_CHARS) -> It
         yield slice(start, len(texts))
 
 
+def batch_parts(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of whole rows of about ``max_bytes``, so that few texts are unpacked at once."""
+    for batch in batches:
+        step = max(1, int(len(batch) * max_bytes / max(batch.column(column).nbytes, 1)))
+        for first in range(0, len(batch), step):
+            yield batch.slice(first, step)
+
+
+def tidy(run: Callable) -> Callable:
+    """Let a task's function give its memory back when it ends.
+
+    Python workers wait for further tasks; what their allocators keep meanwhile is
+    missing to the executor.
+    """
+    @wraps(run)
+    def wrapped(*args):
+        yield from run(*args)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return wrapped
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins when runs of these lengths lie end to end."""
     return np.concatenate(([0], np.cumsum(lengths)[:-1])).astype(np.int64) if len(lengths) else lengths
@@ -57,4 +86,4 @@ def ready(spark: SparkSession) -> None:
     ship_library_code()
 
 
-__all__ = ["SLICE_CHARS", "read_table", "ready", "starts_of", "sum_runs", "text_slices", "with_fields"]
+__all__ = ["SLICE_CHARS", "batch_parts", "read_table", "ready", "starts_of", "sum_runs", "text_slices", "tidy", "with_fields"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apirisk.llm.common import read_table, ready, with_fields
+from apirisk.llm.common import read_table, ready, tidy, with_fields
 from apirisk.llm.words import SHINGLE, WordIds, shingles
 from apirisk.plans.staging import stage
 
@@ -105,6 +105,7 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
 def item_seeds(items: DataFrame) -> DataFrame:
     """(item, words, seed): the distinct five-word runs of every item."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         for batch in batches:
@@ -120,6 +121,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
 def possible_holders(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """(doc, text, seeds): documents with a seed that the filter knows."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         inside = lambda h: (bits[h >> np.uint64(3)] >> (h & np.uint64(7)).astype(np.uint8)) & 1
@@ -144,6 +146,7 @@ def possible_holders(docs: DataFrame, bits: np.ndarray) -> DataFrame:
 def tiled(pairs: DataFrame) -> DataFrame:
     """(doc, item, coverage, words, runs) of each pair of texts."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         for batch in batches:

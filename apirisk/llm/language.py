@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apirisk.llm.common import read_table, ready, starts_of, sum_runs, text_slices, with_fields
+from apirisk.llm.common import batch_parts, read_table, ready, starts_of, sum_runs, text_slices, tidy, with_fields
 from apirisk.llm.words import mixed
 
 UNKNOWN = "und"
@@ -160,8 +160,8 @@ class Reader:
     def word_scores(self, texts: list[list[str]]) -> np.ndarray:
         if len(self.known) > REMEMBERED:
             self.known, self.scores = {}, self.scores[:0]
-        new = list({w for words in texts for w in words if w not in self.known})
-        if new:
+        unseen = list({w for words in texts for w in words if w not in self.known})
+        for new in (unseen[i:i + 8000] for i in range(0, len(unseen), 8000)):
             features, sizes = word_features(new)
             sums = sum_runs(self.field.weights[features], sizes) / np.sqrt(sizes)[:, None]
             self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
@@ -228,9 +228,10 @@ def identify(docs: DataFrame, field: LanguageField, keys: list[str], text: str =
         (field.languages, field.weights, field.transitions))  # a few megabytes, whatever the input
     n = len(keys)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(LanguageField(*shared.value))
-        for batch in batches:
+        for batch in batch_parts(batches, n):
             names, shares, sure = reader.predict(batch.column(n).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:n], pa.array(names, pa.string()), pa.array(shares, pa.float64()),
@@ -264,9 +265,10 @@ def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((field.languages, field.weights, field.transitions))
     at = docs.columns.index("text")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(LanguageField(*shared.value))
-        for batch in batches:
+        for batch in batch_parts(batches, at):
             names, _, sure = reader.predict(batch.column(at).to_pylist())
             yield batch.filter(pa.array([n != UNKNOWN and s >= least for n, s in zip(names, sure)], pa.bool_()))
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apirisk.llm.common import read_table, ready, starts_of, text_slices, with_fields
+from apirisk.llm.common import read_table, ready, starts_of, text_slices, tidy, with_fields
 from apirisk.llm.words import WordIds, mixed, shingles
 from apirisk.operators.components import least_member
 from apirisk.plans.staging import stage
@@ -145,6 +145,7 @@ def sketch(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     register marks, ``bands`` its band keys.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         for batch in batches:
@@ -177,6 +178,7 @@ def compare(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
             .join(held.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds()
         for batch in batches:

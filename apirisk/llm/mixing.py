@@ -82,9 +82,8 @@ def seeded_targets(sizes: DataFrame, seeds: int = SEEDS) -> DataFrame:
     """The targets of the sources in ``sizes`` (source, size, mark), with the ``seed`` that meets each best."""
     targets = source_targets(sizes)
     tried = with_targets(sizes, targets).withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))))
-    drawn = tried.groupBy("source", "seed").agg(
-        F.sum(F.col("size") * copies(F.col("target.rate"), F.col("mark"), F.col("seed"))).alias("taken"),
-        F.first("target").alias("target"))
+    drawn = with_targets(tried.groupBy("source", "seed").agg(
+        F.sum(F.col("size") * copies(F.col("target.rate"), F.col("mark"), F.col("seed"))).alias("taken")), targets)
     miss = F.struct(F.abs(F.col("taken") - F.col("target.target")), "seed")
     best = drawn.groupBy("source").agg(F.min_by("seed", miss).alias("seed"), F.first("target").alias("target"))
     return stage(best.select("target.*", "seed"), "seeded_targets")

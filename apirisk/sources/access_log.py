@@ -118,7 +118,7 @@ def quarantine_access_log(raw: DataFrame) -> DataFrame:
                                           F.lit(None).cast("string").alias("raw_value"))),
         F.when(ts.isNull() | parse_log_timestamp(ts).isNull(),
                F.struct(F.lit("bad_timestamp").alias("issue"), ts.alias("raw_value"))),
-        F.when(st.isNull() | parse_status(st).isNull(),
+        F.when(st.isNull() | ~st.rlike(_DIGITS),
                F.struct(F.lit("bad_status").alias("issue"), st.alias("raw_value"))),
         F.when(lat.isNull() | parse_latency(lat).isNull(),
                F.struct(F.lit("bad_latency").alias("issue"), lat.alias("raw_value"))),

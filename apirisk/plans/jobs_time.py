@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apirisk.functions.features import with_request_features
-from apirisk.operators import graph, sketches, takeover, temporal
+from apirisk.operators import click_paths, graph, sketches, takeover, temporal, volume_shifts
 from apirisk.plans import core
 from apirisk.plans.staging import stage
 
@@ -119,3 +119,13 @@ def user_agent_profile(spark, base_dir):
 def login_takeover_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts that may have been taken over: successful logins after failed ones, and where these came from."""
     return takeover.takeover_suspects(core.clean_log(spark, base_dir))
+
+
+def unusual_click_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How rare each session's steps from page to page are, to find probing that no list of paths names."""
+    return click_paths.unusual_paths(core.clean_log(spark, base_dir))
+
+
+def user_volume_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady daily volume per user: a new one starts where the usual level changed for good."""
+    return volume_shifts.steady_periods(core.clean_log(spark, base_dir))

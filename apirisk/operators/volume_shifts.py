@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apirisk.session import ship_library_code
+
 #: The fewest days of a period, so that short bursts are no change of level.
 LEAST_DAYS = 7
 #: Splits whose costs differ by less than this share are equally good.
@@ -93,6 +95,7 @@ def steady_periods(log: DataFrame) -> DataFrame:
              .agg(F.collect_list(F.struct(F.date_diff("day", "start").alias("at"), "requests")).alias("active"),
                   F.first(F.date_diff("end", "start") + 1).alias("days"))
              .select("Username", "days", F.col("active.at").alias("active"), F.col("active.requests").alias("requests")))
+    ship_library_code()
     periods = users.mapInPandas(_split, "Username string, period int, first int, last int, requests long")
     return periods.crossJoin(F.broadcast(span)).select(
         "Username", "period", F.date_add("start", F.col("first")).alias("first_day"),

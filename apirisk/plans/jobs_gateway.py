@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apirisk import schemas
 from apirisk.operators import normalize
 from apirisk.plans import core
-from apirisk.session import table_location
+from apirisk.session import fresh_work_path, table_location
 from apirisk.sources import tables
-from apirisk.sources.tables_store import append_new_keys, write_table
+from apirisk.sources.tables_store import append_new_keys, commit, is_committed, read_parts, write_table
 
 
 def normalized_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,3 +73,53 @@ def upsert_access_log(spark: SparkSession, base_dir: str, table: str | None = No
     existing = core.staged_clean_log(spark, base_dir).select(*cols).withColumn("origin", F.lit("existing"))
     fresh = batch.select(*cols).withColumn("origin", F.lit("new"))
     return write_table(append_new_keys(existing, fresh, "Request_ID"), target)
+
+
+def add_batch(records: DataFrame, log: str, number: int) -> None:
+    """Append a batch of gateway records to the kept log, leaving out requests that it already holds.
+
+    The batch's rows are one folder of the table, committed whole or not at all;
+    nothing else is written. A number that is already there changes nothing. Only
+    the log's request ids are read, and of these only the batch's own go on.
+    """
+    spark = records.sparkSession
+    if is_committed(spark, log, number):
+        return
+    kept = normalize.first_of_each_request(records.filter(normalize.loggable(F.col("path"))))
+    logged = read_parts(spark, log, schemas.CLEAN_LOG_SCHEMA).select(F.col("Request_ID").alias("request_id"))
+    fresh = kept.join(logged.join(kept.select("request_id"), "request_id", "left_semi"), "request_id", "left_anti")
+    commit(normalize.to_access_log(fresh).select(schemas.CLEAN_LOG_COLUMNS), log, version=number)
+
+
+def batch_number(day: date) -> int:
+    return int(day.strftime("%Y%m%d"))
+
+
+def ingest_daily_batches(spark: SparkSession, base_dir: str, log: str | None = None) -> DataFrame:
+    """Append each day's received gateway records to the kept access log, and account for every record.
+
+    ``log`` is the table to go on with; days that it holds are not added again. A
+    new table starts with the clean log. Per day: records received, those of paths
+    that are not logged, repeats of logged requests, rows added, and the log's rows
+    after it. Records that lack their time of receipt belong to no day.
+    """
+    log = log or fresh_work_path(spark, "kept_access_log")
+    records = tables.read_gateway_requests(spark, base_dir)
+    if not is_committed(spark, log, 0):
+        commit(core.clean_log(spark, base_dir).select(schemas.CLEAN_LOG_COLUMNS), log, version=0)
+    received = (records.filter(F.col("received_at").isNotNull()).groupBy(F.to_date("received_at").alias("received_on"))
+                .agg(F.count(F.lit(1)).alias("received"),
+                     F.count_if(~normalize.loggable(F.col("path"))).alias("unlogged")))
+    days = sorted(row.received_on for row in received.select("received_on").collect())
+    for day in days:
+        begin, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
+        add_batch(records.filter((F.col("received_at") >= begin) & (F.col("received_at") < end)), log, batch_number(day))
+    rows = read_parts(spark, log, schemas.CLEAN_LOG_SCHEMA).groupBy("v").agg(F.count(F.lit(1)).alias("added"))
+    # One row per day from here on.
+    sizes = rows.withColumn("log_rows", F.sum("added").over(Window.orderBy("v")))
+    number = F.date_format("received_on", "yyyyMMdd").cast("int")
+    return (received.withColumn("v", number).join(sizes, "v", "left")
+            .withColumn("added", F.coalesce("added", F.lit(0)))
+            .select("received_on", "received", "unlogged",
+                    (F.col("received") - F.col("unlogged") - F.col("added")).alias("repeated"), "added",
+                    F.coalesce("log_rows", F.lit(0)).alias("log_rows")))

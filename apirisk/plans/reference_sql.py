@@ -227,6 +227,23 @@ SELECT Username, CAST(session_index AS INTEGER) AS session_index, min("Timestamp
   date_diff('second', min("Timestamp"), max("Timestamp")) AS duration_seconds
 FROM i GROUP BY Username, session_index
 """
+UNUSUAL_CLICK_PATHS_SQL = """
+WITH p AS (
+  SELECT Session_ID, "Timestamp", Seq, regexp_replace(Endpoint, '[0-9]+', '0', 'g') AS page FROM clean_log
+  WHERE "Timestamp" IS NOT NULL AND Session_ID IS NOT NULL AND Endpoint IS NOT NULL),
+m AS (
+  SELECT *, lag(page) OVER (PARTITION BY Session_ID ORDER BY "Timestamp", Seq) AS before FROM p),
+t AS (SELECT * FROM m WHERE before IS NOT NULL),
+c AS (
+  SELECT before, page, count(DISTINCT Session_ID) / (SELECT count(DISTINCT Session_ID) FROM t) AS share
+  FROM t GROUP BY before, page),
+o AS (
+  SELECT t.*, share, row_number() OVER (PARTITION BY Session_ID ORDER BY share, "Timestamp", Seq) AS place
+  FROM t JOIN c USING (before, page))
+SELECT Session_ID, count(*) AS steps, avg(-ln(share)) AS unusualness, max(before) FILTER (place = 1) AS rarest_from,
+  max(page) FILTER (place = 1) AS rarest_to, min(share) AS rarest_share
+FROM o GROUP BY Session_ID
+"""
 ENDPOINT_REPETITION_SQL = """
 SELECT Username, Endpoint, hits, hits / sum(hits) OVER (PARTITION BY Username) AS share,
   CAST(row_number() OVER (PARTITION BY Username ORDER BY hits DESC, Endpoint) AS INTEGER) AS rank
@@ -285,6 +302,23 @@ SELECT reason, count(*) AS records FROM (
   FROM passing)
 GROUP BY reason
 """
+INGEST_DAILY_BATCHES_SQL = """
+WITH r AS (
+  SELECT seq, request_id, CAST(received_at AS DATE) AS received_on,
+    path IS NULL OR path = '' OR starts_with(path, '/static/') OR starts_with(path, '/favicon.ico')
+      OR starts_with(path, '/hybridaction/') AS skipped
+  FROM gateway_requests WHERE received_at IS NOT NULL),
+j AS (
+  SELECT *, NOT skipped AND request_id IS NOT NULL AND (
+      request_id IN (SELECT Request_ID FROM clean_log WHERE Request_ID IS NOT NULL)
+      OR rank() OVER (PARTITION BY skipped, request_id ORDER BY received_on, seq) > 1) AS again
+  FROM r),
+d AS (
+  SELECT received_on, count(*) AS received, count(*) FILTER (skipped) AS unlogged, count(*) FILTER (again) AS repeated,
+    count(*) FILTER (NOT skipped AND NOT again) AS added
+  FROM j GROUP BY received_on)
+SELECT *, (SELECT count(*) FROM clean_log) + sum(added) OVER (ORDER BY received_on) AS log_rows FROM d
+"""
 LATE_ARRIVAL_REPORT_SQL = """
 WITH o AS (SELECT *, lag(event_time) OVER (ORDER BY seq) AS prev_time,
              date_diff('microsecond', event_time, received_at) AS lag_us FROM gateway_requests)
@@ -502,6 +536,7 @@ NORMALIZE_GATEWAY_REQUESTS_SQL = "SELECT * FROM gateway_log"
 
 # name -> (prefix up to which the shared definitions are needed, final statement)
 _QUERIES = {
+    "unusual_click_paths": ("clean_log", UNUSUAL_CLICK_PATHS_SQL),
     "validate_access_log": ("clean_log", VALIDATE_ACCESS_LOG_SQL),
     "null_counts": ("clean_log", NULL_COUNTS_SQL),
     "time_range": ("clean_log", TIME_RANGE_SQL),
@@ -573,6 +608,7 @@ _OTHER = {
     "detection_quality": (_CHAIN[:3] + ["current_labels"], DETECTION_QUALITY_SQL),
     "normalize_gateway_requests": (["gateway_log"], NORMALIZE_GATEWAY_REQUESTS_SQL),
     "gateway_path_filter_audit": ([], GATEWAY_PATH_FILTER_AUDIT_SQL),
+    "ingest_daily_batches": (["clean_log"], INGEST_DAILY_BATCHES_SQL),
     "late_arrival_report": ([], LATE_ARRIVAL_REPORT_SQL),
     "upsert_access_log": (["clean_log", "gateway_log"], UPSERT_ACCESS_LOG_SQL),
     "detector_threshold_curve": (["clean_log", "current_labels"], DETECTOR_THRESHOLD_CURVE_SQL),

@@ -14,6 +14,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -85,6 +86,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(commit(df, path, partition_by))
 
 
+def read_parts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All committed folders of a table that only grows, each row with its folder's number as ``v``."""
+    parts = [f"{root.rstrip('/')}/v={v}" for v, done in _version_dirs(spark, root) if done]
+    numbered = StructType(schema.fields + [StructField("v", IntegerType())])
+    return spark.read.schema(numbered).option("basePath", root).parquet(*parts)
+
+
 def merge_rows(new: DataFrame, root: str) -> DataFrame:
     """Add rows to a table of distinct rows and read it; merging rows again changes nothing."""
     current = read_current(new.sparkSession, root, new.schema)

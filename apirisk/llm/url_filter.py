@@ -106,7 +106,9 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: dict[str, str] | Non
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
-    return split.join(hits, "entry", "left").select(
+    # Pages with a rule have no entry; apart from the join, they do not gather on its null key.
+    looked_up = split.filter("entry is not null").join(hits, "entry", "left")
+    return looked_up.unionByName(split.filter("entry is null"), allowMissingColumns=True).select(
         key, "host", "path", "rule",
         F.coalesce(ruled, F.when(F.col("hit"), F.lit("block")), F.lit("allow")).alias("verdict"))
 

@@ -201,12 +201,14 @@ def score_quality(docs: DataFrame, key: str = "doc_id", sample: int = 6000, long
     chosen by a hash, half of them from the less frequent side. Of a text of more
     than ``longest`` characters it learns from a part of that length, at a place
     chosen by a hash; it scores all whole texts. Null and blank texts score 0.
-    Repeated rows stay.
+    Repeated rows stay, and teach once. Rows are told apart by id and text, so those
+    without an id teach as well.
     """
     spark = docs.sparkSession
     ready(spark)
     given = docs.select(F.col(key).alias("key"), "text")
-    voted = stage(cast_votes(given), "votes")
+    marked = given.select(F.xxhash64("key", "text").alias("key"), "text")
+    voted = stage(cast_votes(marked), "votes")
     seen = voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()  # at most 3^6 patterns
     if not seen:
         return given.select(F.col("key").alias(key), F.lit(0.0).alias("quality"), F.lit(False).alias("kept"))
@@ -217,11 +219,11 @@ def score_quality(docs: DataFrame, key: str = "doc_id", sample: int = 6000, long
         [(p.tolist(), float(g), float(min(1.0, sample / 2 / max(1, sides[bool(g >= 0.5)]))))
          for p, g in zip(patterns, good)], "votes array<int>, good double, share double")
     draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(11)), 11) * F.lit(2.0 ** -53)
-    picked = voted.join(F.broadcast(table), "votes").filter(draw < F.col("share")).select("key", "good")
+    picked = voted.join(F.broadcast(table), "votes").filter(draw < F.col("share")).select("key", "good").distinct()
     spare = F.greatest(F.length("text") - longest, F.lit(0))
     part = F.substring("text", F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1, F.lit(longest))
-    rows = (given.filter("text is not null").join(F.broadcast(picked.limit(2 * sample)), "key")
-            .select(part.alias("text"), "good").limit(2 * sample).collect())
+    rows = (marked.filter("text is not null").join(F.broadcast(picked.limit(2 * sample)), "key")
+            .select("key", part.alias("text"), "good").dropDuplicates(["key"]).select("text", "good").collect())
     rows.sort(key=lambda r: zlib.crc32(r[0].encode()))
     weights = spark.sparkContext.broadcast(fit_scorer([(t, g) for t, g in rows]))  # half a megabyte
 

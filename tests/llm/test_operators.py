@@ -163,6 +163,8 @@ def test_quality_tells_prose_from_junk(spark):
     out = quality.score_quality(table(spark, [*clean, *junk, None, ""])).collect()
     kept = {r.doc_id for r in out if r.kept}
     assert kept == set(range(60)) and len(out) == 74
+    nameless = table(spark, [*clean, *junk, *junk[:3]]).selectExpr("CAST(NULL AS long) AS doc_id", "text")
+    assert [r.kept for r in quality.score_quality(nameless).collect()].count(True) == 60
 
 
 def test_quality_is_learned_from_long_texts_alone(spark):

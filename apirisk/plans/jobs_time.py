@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apirisk.functions.features import with_request_features
-from apirisk.operators import click_paths, graph, sketches, takeover, temporal, volume_shifts
+from apirisk.operators import click_paths, graph, sketches, takeover, temporal, timers, volume_shifts
 from apirisk.plans import core
 from apirisk.plans.staging import stage
 
@@ -129,3 +129,8 @@ def unusual_click_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_volume_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Periods of steady daily volume per user: a new one starts where the usual level changed for good."""
     return volume_shifts.steady_periods(core.clean_log(spark, base_dir))
+
+
+def timer_driven_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients whose requests follow a timer, whatever its period and despite jitter and missed beats."""
+    return timers.timer_driven_clients(core.clean_log(spark, base_dir))

@@ -20,17 +20,43 @@ MICROS = 1_000_000
 FOUND = "Client_IP string, period long, first long, moments long, kept_moments long, on_time_requests long, requests long"
 
 
+def shortest_period(seconds: np.ndarray, requests: np.ndarray) -> float:
+    """A period below which no timer can be, by definition; infinite when there can be none.
+
+    Two thirds of the requests take some time, and four fifths of the moments in that
+    time are kept, each in a slot of its own. Visits with long breaks between them fill
+    too few slots, so most clients need no search.
+    """
+    total = np.concatenate(([0], np.cumsum(requests)))
+    end = np.searchsorted(total, total[:-1] + -(-2 * total[-1] // 3))
+    full = end < len(total)
+    window = (seconds[end[full] - 1] - seconds[full]).min()
+    shortest = float(SHORTEST)
+    while shortest <= LONGEST:
+        slots = len(np.unique(seconds // (0.9 * shortest)))
+        if slots < KEPT:
+            break
+        bound = window / (slots / 0.8 - 0.9)
+        if bound <= shortest * 1.01:
+            return shortest
+        shortest = bound
+    return np.inf
+
+
 def likely_periods(seconds: np.ndarray, requests: np.ndarray) -> np.ndarray:
     """Periods in which the requests crowd into one part of the cycle, longest first.
 
     A strict timer is as strong at every fraction of its period, so the longest of
     the strong ones is the timer itself.
     """
+    shortest = shortest_period(seconds, requests)
+    longest = min(LONGEST, (seconds[-1] + 1) / (MOMENTS - 1.1))
+    if shortest > longest:
+        return np.zeros(0)
     cells = np.bincount(seconds // CELL, requests)
     size = 1 << (2 * len(cells) - 1).bit_length()
     strength = np.abs(np.fft.rfft(cells, size)) / requests.sum()
-    longest = min(LONGEST, (seconds[-1] + 1) / (MOMENTS - 1.1))
-    at = np.arange(max(1, int(size * CELL / longest * 0.98)), min(len(strength) - 1, int(size * CELL / SHORTEST * 1.02) + 2))
+    at = np.arange(max(1, int(size * CELL / longest * 0.98)), min(len(strength) - 1, int(size * CELL / shortest * 1.02) + 2))
     if not len(at):
         return np.zeros(0)
     here = strength[at]

@@ -3,10 +3,8 @@
 Each feature is an aggregate over all rows sharing a key, attached back to
 every row. The aggregates are built with ``groupBy`` (partial aggregation
 before the shuffle, so a hot key such as ``anonymous`` or a NAT address costs
-one small partial row per task) and left-joined back. Adaptive execution
-broadcasts a key table when its measured size is small and otherwise splits
-skewed partitions of the log side. A null key matches nothing, so its
-features stay null.
+one small partial row per task) and attached so that the rows of a hot key are
+spread over many tasks. A null key matches nothing, so its features stay null.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apirisk.functions.features import is_failure
+from apirisk.operators.attach import attach
 
 
 def mean_exact(col: str) -> F.Column:
@@ -53,9 +52,9 @@ def with_entity_features(log: DataFrame) -> DataFrame:
     ordered = log.columns + ["Requests_Per_User", "Requests_Per_IP", "Requests_Per_Session",
                              "Unique_Endpoints_Per_User", "Failure_Rate_Per_User",
                              "Average_Response_Time_User"]
-    out = (log.join(user_stats(log), "Username", "left")
-              .join(ip_stats(log), "Client_IP", "left")
-              .join(session_stats(log), "Session_ID", "left"))
+    out = attach(log, user_stats(log), "Username", "Requests_Per_User")
+    out = attach(out, ip_stats(log), "Client_IP", "Requests_Per_IP")
+    out = attach(out, session_stats(log), "Session_ID", "Requests_Per_Session")
     return out.select(ordered)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from apirisk import schemas
 from apirisk.functions import rules
+from apirisk.operators.attach import attach
 from apirisk.operators.quantiles import exact_percentiles
 
 _ZERO_FILLED = {
@@ -75,8 +76,7 @@ def score_filled(filled: DataFrame, p90: float, p95: float, keep_tiers: bool = F
     ``Rule_Tiers`` (an array in rule order) for rule tuning reports.
     """
     keep = filled.columns + (["Rule_Tiers"] if keep_tiers else [])
-    ctx = user_context(filled)
-    withctx = (filled.join(ctx, "Username", "left")
+    withctx = (attach(filled, user_context(filled), "Username", "user_requests")
                .withColumn("p90", F.lit(p90).cast("double"))
                .withColumn("p95", F.lit(p95).cast("double")))
     if keep_tiers:

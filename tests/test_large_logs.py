@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from apirisk.operators.attach import attach
+from apirisk.sources import exchange
 
 
 def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
@@ -26,3 +28,9 @@ def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark):
     expected = {r.Username: r.n for r in figures.collect()}
     assert sorted((r.Seq, r.n or 0) for r in found) == sorted((r.Seq, expected.get(r.Username, 0)) for r in rows.collect())
     assert max(Counter(r.task for r in found).values()) < 700  # of 1400 anonymous ones
+
+
+def test_saved_text_is_split_into_files_of_bounded_length(spark, tmp_path):
+    exchange.write_csv(spark.range(0, 1000, 1, 1), f"{tmp_path}/csv", rows_per_file=300)
+    assert len(list(Path(tmp_path, "csv").glob("part-*.csv"))) == 4
+    assert exchange.read_csv(spark, f"{tmp_path}/csv", spark.range(1).schema).count() == 1000

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from apirisk import schemas
 from apirisk.operators import normalize
@@ -76,19 +77,47 @@ def upsert_access_log(spark: SparkSession, base_dir: str, table: str | None = No
 
 
 def add_batch(records: DataFrame, log: str, number: int) -> None:
-    """Append a batch of gateway records to the kept log, leaving out requests that it already holds.
+    """Append a batch of gateway records to the kept log; see :func:`add_batches`."""
+    add_batches(records.withColumn("v", F.lit(number)), log, [number])
 
-    The batch's rows are one folder of the table, committed whole or not at all;
-    nothing else is written. A number that is already there changes nothing. Only
-    the log's request ids are read, and of these only the batch's own go on.
+
+def add_batches(records: DataFrame, log: str, numbers: list[int]) -> None:
+    """Append batches of gateway records to the kept log, leaving out requests that it already holds.
+
+    ``v`` is the number of a record's batch. Each batch's rows are one folder of the
+    table, committed in order of the numbers and whole or not at all; nothing else
+    is written. A number that is already there changes nothing. The log and the
+    records are compared once for all batches.
     """
     spark = records.sparkSession
-    if is_committed(spark, log, number):
+    missing = [n for n in sorted(numbers) if not is_committed(spark, log, n)]
+    if not missing:
         return
-    kept = normalize.first_of_each_request(records.filter(normalize.loggable(F.col("path"))))
-    logged = read_parts(spark, log, schemas.CLEAN_LOG_SCHEMA).select(F.col("Request_ID").alias("request_id"))
-    fresh = kept.join(logged.join(kept.select("request_id"), "request_id", "left_semi"), "request_id", "left_anti")
-    commit(normalize.to_access_log(fresh).select(schemas.CLEAN_LOG_COLUMNS), log, version=number)
+    kept = records.filter(normalize.loggable(F.col("path")) & F.col("v").isin(missing))
+    rows = normalize.to_access_log(new_requests(kept, read_parts(spark, log, schemas.CLEAN_LOG_SCHEMA)), keep=["v"])
+    prepared = fresh_work_path(spark, "stage", "new_log_rows")
+    rows.hint("rebalance", "v").write.partitionBy("v").parquet(prepared)
+    schema = T.StructType([*schemas.CLEAN_LOG_SCHEMA.fields, T.StructField("v", T.IntegerType())])
+    for n in missing:
+        commit(spark.read.schema(schema).parquet(prepared).filter(F.col("v") == n).drop("v"), log, version=n)
+
+
+def new_requests(kept: DataFrame, logged: DataFrame) -> DataFrame:
+    """The records of batches ``v`` that the log gains: the first of each request id that it lacks, and all without an id.
+
+    The first is the one of the smallest seq in the earliest batch. Only ids are
+    compared; whole records move once.
+    """
+    with_id, without = kept.filter(F.col("request_id").isNotNull()), kept.filter(F.col("request_id").isNull())
+    firsts = (with_id.filter(F.col("seq").isNotNull()).groupBy("request_id")
+              .agg(F.min(F.struct("v", "seq")).alias("first")))
+    # Ids that the log derives for records without one count from the batch after theirs.
+    known = logged.select(F.col("Request_ID").alias("_known"), F.lit(None).cast("int").alias("_since")).unionByName(
+        normalize.to_access_log(without, keep=["v"]).select(F.col("Request_ID").alias("_known"), F.col("v").alias("_since")))
+    fresh = firsts.join(known.hint("merge"), (F.col("request_id") == F.col("_known"))
+                        & (F.col("_since").isNull() | (F.col("_since") < F.col("first.v"))), "left_anti")
+    first = with_id.join(fresh.select("request_id", "first.v", "first.seq").hint("merge"), ["request_id", "v", "seq"], "left_semi")
+    return first.select(kept.columns).unionByName(without)
 
 
 def batch_number(day: date) -> int:
@@ -110,14 +139,12 @@ def ingest_daily_batches(spark: SparkSession, base_dir: str, log: str | None = N
     received = (records.filter(F.col("received_at").isNotNull()).groupBy(F.to_date("received_at").alias("received_on"))
                 .agg(F.count(F.lit(1)).alias("received"),
                      F.count_if(~normalize.loggable(F.col("path"))).alias("unlogged")))
-    days = sorted(row.received_on for row in received.select("received_on").collect())
-    for day in days:
-        begin, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
-        add_batch(records.filter((F.col("received_at") >= begin) & (F.col("received_at") < end)), log, batch_number(day))
+    days = [batch_number(row.received_on) for row in received.select("received_on").collect()]
+    number = F.date_format("received_on", "yyyyMMdd").cast("int")
+    add_batches(records.withColumn("received_on", F.to_date("received_at")).withColumn("v", number), log, days)
     rows = read_parts(spark, log, schemas.CLEAN_LOG_SCHEMA).groupBy("v").agg(F.count(F.lit(1)).alias("added"))
     # One row per day from here on.
     sizes = rows.withColumn("log_rows", F.sum("added").over(Window.orderBy("v")))
-    number = F.date_format("received_on", "yyyyMMdd").cast("int")
     return (received.withColumn("v", number).join(sizes, "v", "left")
             .withColumn("added", F.coalesce("added", F.lit(0)))
             .select("received_on", "received", "unlogged",

@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from apirisk import schemas
 from apirisk.operators.temporal import is_failed_login
+from apirisk.plans.staging import stage
 from apirisk.sources.access_log import validate_access_log
 from apirisk.sources.tables_store import commit, is_committed, read_parts
 
@@ -63,7 +64,7 @@ def traits(log: DataFrame) -> tuple[DataFrame, list[str]]:
         "session_users": _doublings(F.col("_users")),
         "session_failures": F.floor(10 * F.col("_failures") / F.col("_size")),
     }
-    rows = log.join(sessions, "Session_ID", "left").select(
+    rows = log.join(sessions.hint("merge"), "Session_ID", "left").select(
         "Seq", "Request_ID", *[F.coalesce(c.cast("long"), F.lit(-1)).alias(name) for name, c in found.items()])
     return rows, list(found)
 
@@ -100,10 +101,11 @@ def online_scorer(scores: str, models: str):
         model = spark.createDataFrame([], MODEL_SCHEMA)
         if batch_id:
             seen = read_parts(spark, scores, SCORE_SCHEMA).filter(F.col("v") < batch_id).select("Request_ID")
-            repeats = seen.join(log.select("Request_ID"), "Request_ID", "left_semi")
-            log = log.join(repeats, "Request_ID", "left_anti")
+            # Ids are as many as requests: merged in the tasks, they never gather in the driver for a broadcast.
+            log = log.join(seen.hint("merge"), "Request_ID", "left_anti")
             model = read_parts(spark, models, MODEL_SCHEMA).filter(F.col("v") == batch_id - 1).drop("v")
         rows, names = traits(log)
+        rows = stage(rows, "traits")
         if not is_committed(spark, scores, batch_id):
             commit(scored(rows, names, model), scores, version=batch_id)
         faded = model.withColumn("weight", F.col("weight") * KEPT)

@@ -6,8 +6,10 @@ import pytest
 
 from apirisk import schemas
 from apirisk.session import fresh_work_path
+from apirisk.sources.access_log import validate_access_log
 from apirisk.sources.tables_store import read_parts
-from apirisk.streaming.online import SCORE_SCHEMA, online_scorer, read_log_stream, score_online
+from apirisk.streaming.online import SCORE_SCHEMA, online_scorer, read_log_stream, score_online, traits
+from tests.test_plans import plan_text
 
 
 def lines(spark, first, *pages):
@@ -48,3 +50,11 @@ def test_a_restarted_stream_equals_one_that_ran_through(spark):
                 found = score_online(read_log_stream(spark, landing), scores, models, state)
         results.append([(r.Seq, r.batch, r.anomaly_score) for r in found.orderBy("Seq").collect()])
     assert results[0] == [(seq, batch, pytest.approx(score) if batch else None) for seq, batch, score in results[1]]
+
+
+def test_sessions_of_a_batch_are_not_broadcast(spark, tmp_path):
+    """However small a batch looks, its sessions are joined in the tasks."""
+    validate_access_log(lines(spark, 0, *["/a"] * 20)).write.parquet(f"{tmp_path}/log")
+    rows, _ = traits(spark.read.parquet(f"{tmp_path}/log"))
+    plan = plan_text(rows)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

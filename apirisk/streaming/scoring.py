@@ -20,6 +20,7 @@ from apirisk import schemas
 from apirisk.functions.features import feature_vector, with_request_features
 from apirisk.functions import rules
 from apirisk.operators import iforest
+from apirisk.operators.attach import attach
 from apirisk.operators.risk import fill_identity_and_numbers
 from apirisk.streaming.state import BatchState
 
@@ -69,9 +70,9 @@ def risk_scorer(model: iforest.Forest, p90: float, p95: float, state_root: str,
         ips = ip_state.upto(spark, batch_id).select("Client_IP", F.col("n").alias("Requests_Per_IP"))
         sessions = session_state.upto(spark, batch_id).select(
             "Session_ID", F.col("n").alias("Requests_Per_Session"))
-        feats = (rows.join(users, "Username", "left").join(endpoints, "Username", "left")
-                 .join(ips, "Client_IP", "left").join(sessions, "Session_ID", "left")
-                 .select(*schemas.ANOMALY_COLUMNS))
+        feats = attach(rows, users.join(endpoints, "Username", "left"), "Username", "Requests_Per_User")
+        feats = attach(feats, ips, "Client_IP", "Requests_Per_IP")
+        feats = attach(feats, sessions, "Session_ID", "Requests_Per_Session").select(*schemas.ANOMALY_COLUMNS)
         # 3. Frozen forest and threshold.
         vec = feats.withColumn("features", feature_vector(schemas.MODEL_INPUTS))
         labelled = iforest.label(iforest.score(vec, model), model.score_threshold).drop("features")
@@ -83,7 +84,7 @@ def risk_scorer(model: iforest.Forest, p90: float, p95: float, state_root: str,
             batch_id)
         ctx = label_state.upto(spark, batch_id).select(
             "Username", F.col("n").alias("user_requests"), F.col("a").alias("user_anomalies"))
-        scored = (filled.join(ctx, "Username", "left")
+        scored = (attach(filled, ctx, "Username", "user_requests")
                   .withColumn("p90", F.lit(p90).cast("double"))
                   .withColumn("p95", F.lit(p95).cast("double")))
         out = rules.apply_rules(scored).select(*schemas.SCORED_COLUMNS)
